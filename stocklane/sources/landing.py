@@ -42,8 +42,11 @@ def write_landing(df: DataFrame, landing_root: str, entity: str) -> None:
     entity folder, replacing only the (load date, unit) partitions present in ``df``."""
     cols = ENTITIES[entity].column_names + ["_ingested_at", "_source"]
     out = df.select(*cols, F.to_date("_ingested_at").alias(PARTITION_DATE), "_unit")
+    # Rebalance on the partition columns: AQE packs small units into few files and splits
+    # a unit holding a large share of the rows across several tasks.
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", PARTITION_DATE, "_unit")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_DATE, "_unit")
         .parquet(entity_path(landing_root, entity))
