@@ -1,16 +1,17 @@
 """Stockout forecast: will a product-warehouse pair reach its reorder threshold soon?
 
-For every pair, the latest stock snapshot is projected forward at an estimated daily outflow.
-The outflow estimate is the larger of two recent rates over a trailing window:
+For every pair, the latest stock snapshot before the reporting date is projected forward at
+a daily net depletion rate:
 
-* units shipped out of that warehouse for the product, per day;
-* store sales of the product per day, apportioned to the warehouse by its share of the
-  product's shipments in the window.
+* from the pair's own snapshots in a trailing window: the change from the first to the last
+  snapshot per day (this nets out restocking, which shipments alone cannot see);
+* when the window holds a single snapshot, from demand instead: the larger of the units
+  shipped out of the warehouse for the product per day and the product's store sales per
+  day apportioned by the warehouse's share of its shipments.
 
-A pair is flagged when the projected stock at the end of the horizon is at or below the
-reorder threshold (or already is at the snapshot). ``days_to_threshold`` counts from the
-snapshot date. Everything is aggregates and joins on the pair or product key; no pair or
-product is collected anywhere.
+A pair is flagged when its stock already is at or below the threshold, or the projection
+reaches it within the horizon. Everything is aggregates and joins on the pair or product
+key; nothing is collected.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklane.operators.dedup import latest_per_key
-
 
 def stockout_forecast(
     fct_inventory: DataFrame,
@@ -33,41 +32,58 @@ def stockout_forecast(
 ) -> DataFrame:
     start = F.lit(as_of - dt.timedelta(days=window_days))
     end = F.lit(as_of)
+    w = float(window_days)
 
-    snaps = fct_inventory.where(F.col("snapshot_date") < end).select(
-        "product_id", "warehouse_id", "snapshot_date", "quantity_available", "reorder_threshold"
+    snaps = fct_inventory.where(F.col("snapshot_date") < end)
+    latest = snaps.groupBy("product_id", "warehouse_id").agg(
+        F.max_by(F.struct("snapshot_date", "quantity_available", "reorder_threshold"), "snapshot_date").alias("l")
+    ).select("product_id", "warehouse_id", "l.*")
+    trend = (
+        snaps.where(F.col("snapshot_date") >= start)
+        .groupBy("product_id", "warehouse_id")
+        .agg(
+            F.min("snapshot_date").alias("first_day"),
+            F.max("snapshot_date").alias("last_day"),
+            F.min_by("quantity_available", "snapshot_date").alias("first_q"),
+            F.max_by("quantity_available", "snapshot_date").alias("last_q"),
+        )
+        .select(
+            "product_id",
+            "warehouse_id",
+            F.when(
+                F.col("last_day") > F.col("first_day"),
+                (F.col("first_q") - F.col("last_q")).cast("double") / F.datediff("last_day", "first_day"),
+            ).alias("net_depletion"),
+        )
     )
-    latest = latest_per_key(snaps, ["product_id", "warehouse_id"], order=("snapshot_date",))
 
     ship_day = F.to_date("shipment_date")
     recent_ships = fct_shipments.where((ship_day >= start) & (ship_day < end))
-    pair_out = recent_ships.groupBy("product_id", "warehouse_id").agg(
-        F.sum("quantity_shipped").alias("pair_shipped")
-    )
+    pair_out = recent_ships.groupBy("product_id", "warehouse_id").agg(F.sum("quantity_shipped").alias("pair_shipped"))
     product_out = recent_ships.groupBy("product_id").agg(F.sum("quantity_shipped").alias("product_shipped"))
     product_sold = (
         fct_sales.where((F.col("sale_date") >= start) & (F.col("sale_date") < end))
         .groupBy("product_id")
         .agg(F.sum("quantity_sold").alias("product_sold"))
     )
-
-    w = float(window_days)
     pair_rate = F.coalesce(F.col("pair_shipped"), F.lit(0)).cast("double") / w
     share = F.when(
         F.col("product_shipped") > 0, F.col("pair_shipped").cast("double") / F.col("product_shipped")
     ).otherwise(F.lit(0.0))
     sales_rate = F.greatest(F.coalesce(F.col("product_sold"), F.lit(0)).cast("double"), F.lit(0.0)) / w * F.coalesce(share, F.lit(0.0))
-    outflow = F.greatest(pair_rate, sales_rate)
+    demand = F.greatest(pair_rate, sales_rate)
+    rate = F.greatest(F.coalesce(F.col("net_depletion"), demand), F.lit(0.0))
 
     q = F.col("quantity_available").cast("double")
     t = F.col("reorder_threshold").cast("double")
     age = F.datediff(end, F.col("snapshot_date"))
     projected = q - F.col("daily_outflow") * (age + F.lit(horizon_days))
     return (
-        latest.join(pair_out, ["product_id", "warehouse_id"], "left")
+        latest.join(trend, ["product_id", "warehouse_id"], "left")
+        .join(pair_out, ["product_id", "warehouse_id"], "left")
         .join(product_out, "product_id", "left")
         .join(product_sold, "product_id", "left")
-        .withColumn("daily_outflow", F.round(outflow, 4))
+        .withColumn("daily_outflow", F.round(rate, 4))
         .select(
             "product_id",
             "warehouse_id",

@@ -1,0 +1,68 @@
+"""Every model and report with a SQL statement of its semantics matches DuckDB at sf0.01."""
+
+import os
+
+import duckdb
+import pytest
+
+from helpers import multiset
+from stocklane.operators import reference_sql
+from stocklane.plans import jobs
+
+QUERIES = {
+    "stg_products": jobs.stg_products,
+    "stg_suppliers": jobs.stg_suppliers,
+    "stg_warehouses": jobs.stg_warehouses,
+    "stg_store_locations": jobs.stg_store_locations,
+    "stg_inventory": jobs.stg_inventory,
+    "stg_shipments": jobs.stg_shipments,
+    "stg_store_sales": jobs.stg_store_sales,
+    "dim_products": jobs.dim_products,
+    "dim_suppliers": jobs.dim_suppliers,
+    "dim_warehouses": jobs.dim_warehouses,
+    "dim_stores": jobs.dim_stores,
+    "fct_sales": jobs.fct_sales,
+    "fct_shipments": jobs.fct_shipments,
+    "fct_inventory": jobs.fct_inventory,
+    "dedup_latest": jobs.dedup_latest_shipments,
+    "drop_null_keys": jobs.store_sales_with_keys,
+    "shipment_delay_buckets": jobs.shipment_delay_buckets,
+    "analysis_regional_sales": jobs.analysis_regional_sales,
+    "analysis_stockout_trends": jobs.analysis_stockout_trends,
+    "analysis_supplier_performance": jobs.analysis_supplier_performance,
+    "analysis_warehouse_efficiency": jobs.analysis_warehouse_efficiency,
+    "carrier_performance": jobs.carrier_performance,
+    "daily_store_sales": jobs.daily_store_sales,
+    "critical_stock_now": jobs.critical_stock_now,
+    "supplier_failure_rate_quarterly": jobs.supplier_failure_rate_quarterly,
+    "delayed_shipments_by_region": jobs.delayed_shipments_by_region,
+    "product_sell_through": jobs.product_sell_through,
+    "late_arrivals": jobs.late_arrivals,
+    "days_of_cover": jobs.days_of_cover,
+    "check_not_null": jobs.check_not_null_transaction_id,
+    "check_unique": jobs.check_unique_raw_transaction_id,
+    "check_accepted_values": jobs.check_accepted_carriers,
+    "check_relationships": jobs.check_sales_store_relationship,
+    "discover_sales_tables": jobs.discover_sales_tables,
+    "pending_inputs": jobs.pending_inputs,
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    con = duckdb.connect()
+    for f in os.listdir(path):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{path}/{f}'")
+    return path, con
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, scale, name):
+    path, con = scale
+    df = QUERIES[name](spark, path)
+    cur = con.execute(reference_sql.ORACLE_QUERIES[name])
+    expected = cur.fetchall()
+    assert df.columns == [d[0] for d in cur.description]
+    assert multiset(df.collect()) == multiset(expected)
