@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from helpers import multiset
-from stocklane.operators import reference_sql
+from stocklane.operators import duckdb_sql
 from stocklane.plans import jobs
 
 QUERIES = {
@@ -59,10 +59,10 @@ def scale(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_duckdb_sql(spark, scale, name):
     path, con = scale
     df = QUERIES[name](spark, path)
-    cur = con.execute(reference_sql.ORACLE_QUERIES[name])
+    cur = con.execute(duckdb_sql.ORACLE_QUERIES[name])
     expected = cur.fetchall()
     assert df.columns == [d[0] for d in cur.description]
     assert multiset(df.collect()) == multiset(expected)
