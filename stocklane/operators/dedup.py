@@ -39,7 +39,10 @@ def latest_per_key(
     winners = df.groupBy(*[k.alias(n) for k, n in zip(key_cols, key_names)]).agg(
         F.max(F.struct(*ordered)).alias("__w")
     )
-    return winners.select(*[F.col(f"__w.{c}").alias(c) for c in cols])
+    # A key column comes from the grouping, so Spark knows that it is unique and leaves out
+    # joins to this table that no result needs.
+    grouped = {k: n for k, n in zip(keys, key_names) if isinstance(k, str)}
+    return winners.select(*[F.col(grouped.get(c, f"__w.{c}")).alias(c) for c in cols])
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,9 @@ Tables live under ``{root}/staging/{model}`` and ``{root}/analytics/{model}`` as
   (sales by sale date, inventory by snapshot date, staged sales and shipments by a stored
   ``_day`` partition that readers drop).
 
+A table's high-water mark is saved under ``{root}/marks/{model}`` only once an upsert has been
+published whole. After one that stopped midway, the next run merges the same rows again.
+
 A rerun with no new raw rows writes nothing, so every stored table stays unchanged.
 """
 
@@ -30,6 +33,7 @@ from stocklane.operators.incremental import (
     upsert_by_key,
 )
 from stocklane.plans.models import StarSchema
+from stocklane.session import scratch_path
 
 RawLookup = Callable[[str], DataFrame]
 
@@ -111,8 +115,13 @@ class Warehouse:
         return df
 
     def mark(self, model: str) -> dt.datetime | None:
-        df = self.stored(model)
-        return None if df is None else high_water_mark(df, "ingested_at")
+        """The latest load that the stored table holds whole, or None."""
+        return high_water_mark(read_table(self.spark, f"{self.root}/marks/{model}"), "ingested_at")
+
+    def save_mark(self, model: str, mark: dt.datetime | None) -> None:
+        if mark is not None:
+            saved = self.spark.createDataFrame([(mark,)], "ingested_at timestamp_ntz")
+            saved.coalesce(1).write.mode("append").parquet(f"{self.root}/marks/{model}")
 
 
 def _staging_columns(model: str) -> list[str]:
@@ -144,10 +153,17 @@ def _with_partition(df: DataFrame, spec: StoredModel) -> DataFrame:
 
 
 def _store(wh: Warehouse, spec: StoredModel, batch: DataFrame) -> bool:
-    """Upsert a non-empty batch; returns whether anything was written."""
-    if batch.isEmpty():
+    """Upsert a non-empty batch and save its mark; returns whether anything was written.
+
+    The batch is computed once, into the checkpoint folder."""
+    staged = scratch_path(wh.spark, "batch")
+    _with_partition(batch, spec).write.parquet(staged)
+    batch = wh.spark.read.parquet(staged)
+    mark = high_water_mark(batch, "ingested_at")
+    if mark is None:
         return False
-    upsert_by_key(wh.spark, wh.path(spec.name), _with_partition(batch, spec), spec.keys, spec.partition)
+    upsert_by_key(wh.spark, wh.path(spec.name), batch, spec.keys, spec.partition)
+    wh.save_mark(spec.name, mark)
     return True
 
 
@@ -218,6 +234,7 @@ def full_refresh(spark: SparkSession, raw: RawLookup, root: str) -> None:
     s = StarSchema(raw)
     for name, spec in STAGING_TABLES.items():
         replace_table(spark, _with_partition(s.model(name), spec), wh.path(name), spec.partition)
+        wh.save_mark(name, high_water_mark(wh.stored(name), "ingested_at"))
     rebuild_dimensions(wh)
     dim_p, dim_s, dim_w = wh.read("dim_products"), wh.read("dim_stores"), wh.read("dim_warehouses")
     facts = {
@@ -228,6 +245,7 @@ def full_refresh(spark: SparkSession, raw: RawLookup, root: str) -> None:
     for name, df in facts.items():
         spec = FACT_TABLES[name]
         replace_table(spark, _with_partition(df, spec), wh.path(name), spec.partition)
+        wh.save_mark(name, high_water_mark(wh.stored(name), "ingested_at"))
 
 
 def materialize(spark: SparkSession, df: DataFrame, root: str, namespace: str, name: str, as_view: bool = False) -> str:

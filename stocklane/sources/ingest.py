@@ -25,7 +25,7 @@ from stocklane.entities import ENTITIES, STORE_LOCATIONS, STORE_SALES
 from stocklane.sources import files as filesrc
 from stocklane.sources.catalog import missing_columns
 from stocklane.sources.database import IngestionFailed, TableReader, land_sales_tables
-from stocklane.sources.landing import add_lineage, landed_units, read_landing, write_landing
+from stocklane.sources.landing import add_lineage, after_landed, landed_units, read_landing, write_landing
 from stocklane.sources.raw import with_schema
 
 REPORT_SCHEMA = "entity string, unit string, status string, missing array<string>, rows_landed bigint"
@@ -38,6 +38,7 @@ class UnitStatus:
     status: str
     missing: list[str]
     rows_landed: int = 0
+    error: str | None = None
 
 
 def _landed(spark: SparkSession, landing_root: str, entity: str) -> set[str]:
@@ -88,9 +89,12 @@ def ingest_file_entity(
         "path", "columns", missing_columns(F.lit(entity), F.col("columns")).alias("missing")
     ).collect()
 
-    passing = [r for r in decided if not r["missing"]]
+    # a damaged document has no column list at all
+    passing = [r for r in decided if r["missing"] is not None and not r["missing"]]
     for r in decided:
-        if r["missing"]:
+        if r["missing"] is None:
+            report.append(UnitStatus(entity, units[r["path"]], "rejected", [], error="the file cannot be parsed"))
+        elif r["missing"]:
             report.append(UnitStatus(entity, units[r["path"]], "rejected", list(r["missing"])))
     if passing:
         if spec.source_format == "csv":
@@ -151,7 +155,7 @@ def ingest_sales(
     outcomes = land_sales_tables(spark, reader, list(tables), landing_root, load_time, landed)
     new = [o.table for o in outcomes if o.status == "landed"]
     counts = _rows_per_unit(spark, landing_root, entity, new)
-    return [UnitStatus(entity, o.table, o.status, [], counts.get(o.table, 0)) for o in outcomes]
+    return [UnitStatus(entity, o.table, o.status, [], counts.get(o.table, 0), o.error) for o in outcomes]
 
 
 def report_frame(spark: SparkSession, statuses: Sequence[UnitStatus]) -> DataFrame:
@@ -163,7 +167,7 @@ def report_frame(spark: SparkSession, statuses: Sequence[UnitStatus]) -> DataFra
 def raise_on_failed(statuses: Sequence[UnitStatus]) -> None:
     failed = [s for s in statuses if s.status == "failed"]
     if failed:
-        raise IngestionFailed("units failed to land: " + ", ".join(f"{s.entity}/{s.unit}" for s in failed))
+        raise IngestionFailed("units failed to land: " + ", ".join(f"{s.entity}/{s.unit} ({s.error})" for s in failed))
 
 
 @dataclass
@@ -182,7 +186,9 @@ def ingest_all_sources(
     """Run the seven entity ingestions independently and report per unit.
 
     A failure in one entity does not stop the others; call ``raise_on_failed`` on the
-    statuses to end the run with an error after everything else has landed."""
+    statuses to end the run with an error after everything else has landed. Rows are stamped
+    later than any already landed, even if ``load_time`` is not."""
+    load_time = after_landed(spark, landing_root, load_time)
     statuses: list[UnitStatus] = []
     jobs = [
         ("products", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "products", load_time)),
@@ -197,5 +203,5 @@ def ingest_all_sources(
         try:
             statuses += job()
         except Exception as e:  # entities are independent; record and go on
-            statuses.append(UnitStatus(entity, "*", "failed", [str(e)[:200]]))
+            statuses.append(UnitStatus(entity, "*", "failed", [], error=str(e)))
     return report_frame(spark, statuses), statuses

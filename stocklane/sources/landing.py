@@ -74,6 +74,20 @@ def raw_scan(spark: SparkSession, landing_root: str, entity: str) -> DataFrame:
     return read_landing(spark, landing_root, entity).select(*ENTITIES[entity].raw_schema.names)
 
 
+def after_landed(spark: SparkSession, landing_root: str, load_time: dt.datetime) -> dt.datetime:
+    """``load_time``, or just after the latest load already landed if that is not earlier.
+
+    Stored tables take only rows stamped after their mark, so a retry with the time of the run
+    before must not reuse its stamp."""
+    for entity in ENTITIES:
+        rows = read_landing(spark, landing_root, entity)
+        day = rows.agg(F.max(PARTITION_DATE)).first()[0]
+        if day is not None:
+            latest = rows.where(F.col(PARTITION_DATE) == F.lit(day)).agg(F.max("_ingested_at")).first()[0]
+            load_time = max(load_time, latest + dt.timedelta(microseconds=1))
+    return load_time
+
+
 def landed_units(spark: SparkSession, landing_root: str, entity: str) -> DataFrame:
     """Distinct ``unit`` names already landed for ``entity`` (from partition folders)."""
     return read_landing(spark, landing_root, entity).select(F.col("_unit").alias("unit")).distinct()

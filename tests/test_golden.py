@@ -118,3 +118,43 @@ def test_exactly_three_checks_fail(star):
     ]
     with pytest.raises(quality.QualityCheckFailed):
         quality.raise_on_failures(report)
+
+
+def test_dimensions_and_facts(star):
+    assert _rows(star.dim_products.select("product_id", "product_name", "supplier_name", "supplier_country").orderBy("product_id")) == [
+        ("P1", "Tea", "Acme", "US"),
+        ("P2", "Mug", "UNKNOWN", "DE"),
+    ]
+    assert _rows(star.fct_sales.select("transaction_id", "sale_date", "product_name", "store_region").orderBy("transaction_id")) == [
+        ("TX1", dt.date(2026, 2, 28), "Tea", "South"),
+        ("TX2", dt.date(2026, 2, 10), "Mug", "South"),
+        ("TX3", dt.date(2026, 3, 1), "Tea", "South"),
+        ("TX4", dt.date(2026, 2, 10), None, None),
+    ]
+    assert _rows(star.fct_shipments.select("shipment_id", "delivery_delay_days", "delivery_status", "warehouse_city").orderBy("shipment_id")) == [
+        ("SH1", -1, "On Time", "Austin"),
+        ("SH2", 1, "Slightly Late", "Austin"),
+        ("SH3", None, "Late", "Austin"),
+        ("SH4", 3, "Slightly Late", "Tampa"),
+        ("SH5", 0, "On Time", "Tampa"),
+        ("SH6", 4, "Late", "Austin"),
+    ]
+    assert _rows(star.fct_inventory.select("product_id", "warehouse_id", "quantity_available", "needs_reorder").orderBy("product_id", "warehouse_id", "snapshot_date")) == [
+        ("P1", "W1", 10, True),
+        ("P1", "W1", 30, False),
+        ("P1", "W1", 0, True),
+        ("P2", "W1", 5, False),
+        ("P2", "W2", 0, True),
+    ]
+
+
+def test_store_sales_need_no_dimension(star):
+    daily = reports.daily_store_sales(star.fct_sales)
+    assert "Join" not in daily._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r["store_id"], r["sale_date"]): (r["total_transactions"], r["total_revenue"]) for r in daily.collect()}
+    assert found == {
+        ("ST1", dt.date(2026, 2, 28)): (1, 4.5),
+        ("ST2", dt.date(2026, 2, 10)): (1, 8.0),
+        ("ST1", dt.date(2026, 3, 1)): (1, 10.0),
+        ("UNKNOWN", dt.date(2026, 2, 10)): (1, 3.0),
+    }
