@@ -17,15 +17,16 @@ the arcs.
 from __future__ import annotations
 
 import json
+import uuid
 from array import array
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stocklane.llm.columns import with_text_columns
@@ -36,7 +37,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 UNSETTLED = regex.compile("[^\u0000-ԯḀ-ỿ‐-‧‰-⁞ぁ-ゖ一-龥가-힣]")
 ODD_SPACE = regex.compile(r"[^\S \n]|^ | $|\n | \n|  ")
 #: Entries that a task keeps for repeated words before it starts anew.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 TOKENS = T.StructType([T.StructField("tokens", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
 
 
@@ -239,6 +240,17 @@ class Encoder:
         return tokens
 
 
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _kept_encoder(name: str, automaton: Broadcast) -> Encoder:
+    """The encoder of a job, kept with its known words by the Python worker for later tasks."""
+    if name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[name] = Encoder(automaton.value)
+    return _ENCODERS[name]
+
+
 def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``df`` with ``tokens``, the token ids of the whole text as little-endian unsigned 32-bit
     integers, and ``n_tokens``.
@@ -249,12 +261,11 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", keep: list[
     columns named like the results are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(TokenAutomaton.from_file(vocabulary))
-    encoders: list[Encoder] = []
+    name = uuid.uuid4().hex
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        if not encoders:
-            encoders.append(Encoder(shared.value))
-        found = [encoders[0].encode(t.decode("utf-8", "replace")) if t else array("I") for t in texts.cast(pa.binary()).to_pylist()]
+        encoder = _kept_encoder(name, shared)
+        found = [encoder.encode(t.decode("utf-8", "replace")) if t else array("I") for t in texts.cast(pa.binary()).to_pylist()]
         packed = [np.asarray(x, dtype="<u4").tobytes() for x in found]
         return [pa.array(packed, pa.binary()), pa.array([len(x) for x in found], pa.int64())]
 
