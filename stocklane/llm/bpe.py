@@ -17,14 +17,12 @@ the arcs.
 from __future__ import annotations
 
 import json
-import uuid
 from array import array
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers.pre_tokenizers import ByteLevel
@@ -38,6 +36,8 @@ UNSETTLED = regex.compile("[^\u0000-ԯḀ-ỿ‐-‧‰-⁞ぁ-ゖ一-龥가-힣
 ODD_SPACE = regex.compile(r"[^\S \n]|^ | $|\n | \n|  ")
 #: Entries that a task keeps for repeated words before it starts anew.
 CACHED_WORDS = 150_000
+#: Bytes by which the tokens that may come next are looked up.
+HEAD = 4
 TOKENS = T.StructType([T.StructField("tokens", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
 
 
@@ -109,7 +109,7 @@ class TokenAutomaton:
     def leads(self, x: int, y: int) -> bool:
         known = self.arcs.get((x, y))
         if known is None:
-            if len(self.arcs) >= 4 * CACHED_WORDS:
+            if len(self.arcs) >= 2 * CACHED_WORDS:
                 self.arcs.clear()
             known = self.arcs[x, y] = self._leads(x, y, len(self.merged) + 1)
         return known
@@ -124,13 +124,14 @@ class TokenAutomaton:
         at, most, n = 0, len(word), len(word)
         ids, sizes, arcs, last = self.ids, self.sizes, self.arcs, -1
         while at < n:
-            for size in sizes[word[at : at + 3]]:
+            for size in sizes[word[at : at + HEAD]]:
                 if size > most:
                     continue
                 token = ids.get(word[at : at + size])
                 if token is None or at + size in dead:
                     continue
-                if last < 0 or arcs.get((last, token)) or self.leads(last, token):
+                known = last < 0 or arcs.get((last, token))
+                if known or known is None and self.leads(last, token):
                     path.append(token)
                     at, last, most = at + size, token, n
                     break
@@ -148,25 +149,20 @@ class TokenAutomaton:
 
 
 class _Sizes(dict):
-    """By the next three bytes, the sizes of the tokens that may come, largest first."""
+    """By the next bytes, HEAD of them or what is left, the sizes of the tokens that may come,
+    largest first. A head that begins no token has the sizes of the one a byte shorter."""
 
     def __init__(self, ids: dict[bytes, int]):
-        super().__init__()
-        self.ids = ids
+        super().__init__({b"": ()})
         found: dict[bytes, set[int]] = {}
         for label in ids:
-            if len(label) >= 3:
-                found.setdefault(label[:3], set()).add(len(label))
-        self.update({head: (*sorted(sizes, reverse=True), *self._short(head)) for head, sizes in found.items()})
-
-    def _short(self, head: bytes) -> tuple[int, ...]:
-        return tuple(n for n in (2, 1) if n <= len(head) and head[:n] in self.ids)
+            found.setdefault(label[:HEAD], set()).add(len(label))
+        for head, sizes in found.items():
+            shorter = {n for n in range(1, len(head)) if head[:n] in ids}
+            self[head] = (*sorted(sizes | shorter, reverse=True),)
 
     def __missing__(self, head: bytes) -> tuple[int, ...]:
-        return self._short(head)
-
-    def __reduce__(self):
-        return _Sizes, (self.ids,)
+        return self[head[:-1]]
 
 
 class _Words(dict):
@@ -201,6 +197,8 @@ class _Chunks(_Words):
         self.pieces = pieces
 
     def _encode(self, word: str) -> tuple[int, ...]:
+        if word.isascii() and word[len(self.before) :].isalpha():  # one piece
+            return self.automaton.encode(word.encode())
         return tuple(chain.from_iterable(map(self.pieces.__getitem__, split_words(word))))
 
 
@@ -210,7 +208,7 @@ def split_words(text: str) -> list[str]:
     Texts with characters of blocks that still grow are split by the tokenizers library, as
     the installed regex module may know another Unicode version.
     """
-    if UNSETTLED.search(text):
+    if not text.isascii() and UNSETTLED.search(text):
         return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
     return SPLIT.findall(text)
 
@@ -240,17 +238,6 @@ class Encoder:
         return tokens
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def _kept_encoder(name: str, automaton: Broadcast) -> Encoder:
-    """The encoder of a job, kept with its known words by the Python worker for later tasks."""
-    if name not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[name] = Encoder(automaton.value)
-    return _ENCODERS[name]
-
-
 def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``df`` with ``tokens``, the token ids of the whole text as little-endian unsigned 32-bit
     integers, and ``n_tokens``.
@@ -261,11 +248,12 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", keep: list[
     columns named like the results are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(TokenAutomaton.from_file(vocabulary))
-    name = uuid.uuid4().hex
+    encoders: list[Encoder] = []  # each task fills its own copy, which ends with it
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        encoder = _kept_encoder(name, shared)
-        found = [encoder.encode(t.decode("utf-8", "replace")) if t else array("I") for t in texts.cast(pa.binary()).to_pylist()]
+        if not encoders:
+            encoders.append(Encoder(shared.value))
+        found = [encoders[0].encode(t.decode("utf-8", "replace")) if t else array("I") for t in texts.cast(pa.binary()).to_pylist()]
         packed = [np.asarray(x, dtype="<u4").tobytes() for x in found]
         return [pa.array(packed, pa.binary()), pa.array([len(x) for x in found], pa.int64())]
 
