@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocklane.llm.columns import with_text_columns
-from stocklane.llm.words import word_hashes
+from stocklane.llm.columns import settled, with_text_columns
+from stocklane.llm.words import text_slices, word_hashes
 
 #: Notices as files carry them, by SPDX identifier.
 TEMPLATES = {
@@ -74,14 +74,14 @@ def _frequencies(files: DataFrame, text: str, texts: dict[str, tuple[str, ...]])
     vocabulary = np.unique(np.concatenate([word_hashes(pa.array([t]))[0] for notices in texts.values() for t in notices]))
 
     def run(batches):
-        for batch in batches:
-            words, offsets = word_hashes(batch.column(0))
+        for texts in (b.column(0).slice(first, last - first) for b in batches for first, last in text_slices(b.column(0))):
+            words, offsets = word_hashes(texts)
             at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
             known = np.flatnonzero(vocabulary[at] == words)
             rows = np.searchsorted(offsets, known, side="right") - 1
             pairs = np.unique(rows * len(vocabulary) + at[known])
             counts = np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(vocabulary.view(np.int64), 0)), pa.array(np.append(counts, batch.num_rows))], ["word", "files"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(vocabulary.view(np.int64), 0)), pa.array(np.append(counts, len(texts)))], ["word", "files"])
 
     # the templates' vocabulary bounds what comes back
     counted = files.select(text).mapInArrow(run, "word long, files long").groupBy("word").agg(F.sum("files").alias("files")).collect()
@@ -108,15 +108,21 @@ def own_licenses(files: DataFrame, text: str = "text", texts: dict[str, tuple[st
 
 
 def scan_licenses(files: DataFrame, key: str = "file_id", path: str = "path", text: str = "text", folder_files: str = FOLDER_FILES) -> DataFrame:
-    """The key, ``path``, ``license``, ``similarity`` and ``origin`` of each file.
+    """The key, ``path``, ``license``, ``similarity`` and ``origin`` of each file, by
+    ``own_licenses`` and then ``inherit_licenses``. Other columns are ignored."""
+    source = files.select(F.col(key).alias("key"), F.col(path).alias("path"), F.col(text).alias("text"))
+    return inherit_licenses(own_licenses(source, keep=["key", "path"]), "key", folder_files=folder_files).withColumnRenamed("key", key)
+
 
-    ``origin`` is ``notice`` for a licence of the file's own, ``folder`` for one that it has from
-    the nearest folder above with a licence (of several there, the one most like its template),
-    and null without any. A null path lies in no folder; a null or empty text has no notice;
-    repeated rows are judged each on its own. Other columns are ignored.
+def inherit_licenses(found: DataFrame, key: str = "file_id", path: str = "path", folder_files: str = FOLDER_FILES) -> DataFrame:
+    """Give files without a licence that of the nearest folder above which has one.
+
+    ``found`` holds each file's own ``license`` and its ``similarity``. ``origin`` is ``notice``
+    for a licence of the file's own, ``folder`` for one that it has from a folder (of several
+    there, the one most like its template), and null without any. A null path lies in no folder;
+    a null or empty text has no notice; repeated rows are judged each on its own.
     """
-    source = files.select(F.col(key).alias("key"), F.col(path).alias("path"), F.col(text).alias("text"))
-    found = own_licenses(source, keep=["key", "path"])
+    found = settled(found.select(F.col(key).alias("key"), F.col(path).alias("path"), "license", "similarity"))
     folder = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)
     found = found.withColumn("folder", F.when(F.col("path").contains("/"), folder))
     speaks = F.regexp_extract("path", r"([^/]*)$", 1).rlike(folder_files)

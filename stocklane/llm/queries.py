@@ -41,11 +41,11 @@ def secret_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence of each document. Its path is that of its page, or else its source's folder."""
-    documents, pages = _table(spark, folder, "documents"), _table(spark, folder, "pages").select("page_id", "url")
+    own = licenses.own_licenses(_table(spark, folder, "documents"), keep=["doc_id", "source"])
+    pages = _table(spark, folder, "pages").groupBy("page_id").agg(F.min("url").alias("url"))
     path = F.concat(url_filter.url_host(F.col("url")), url_filter.url_path(F.col("url")))
-    paths = documents.select("doc_id", "source").join(pages, F.col("doc_id") == F.col("page_id"), "left")
-    paths = paths.select("doc_id", F.coalesce(F.nullif(path, F.lit("")), F.concat_ws("/", "source", "doc_id")).alias("path"))
-    return licenses.scan_licenses(documents.select("doc_id", "text").join(paths, "doc_id"), "doc_id")
+    path = F.coalesce(F.nullif(path, F.lit("")), F.concat_ws("/", "source", "doc_id"))
+    return licenses.inherit_licenses(own.join(pages, F.col("doc_id") == F.col("page_id"), "left").withColumn("path", path), "doc_id")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
