@@ -19,6 +19,7 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,10 +84,13 @@ def list_source_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 
 def _arrow_uri(path: str) -> str:
-    # Hadoop reports local files as file:/a/b; Arrow expects file:///a/b.
-    if path.startswith("file:/") and not path.startswith("file:///"):
-        return "file://" + path[len("file:") :]
-    return path
+    """A listed path as the escaped URI that Arrow expects: file:/a b is file:///a%20b there,
+    and s3a:// is s3://."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    root = "" if rest.startswith("//") else "//"
+    return f"{'s3' if scheme == 's3a' else scheme}:{root}{quote(rest, safe='/:@')}"
 
 
 def _first_record(path: str) -> list[str]:
@@ -128,6 +132,11 @@ def csv_headers(files: DataFrame) -> DataFrame:
     return files.join(heads, "path")
 
 
+def _unescaped(name: str) -> Column:
+    """A file's name or path as listed. Spark's metadata escapes blanks, but not plus signs."""
+    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
+
+
 def _bind(values: dict[str, Column], spec_schema: T.StructType) -> list[Column]:
     out = []
     for f in spec_schema.fields:
@@ -158,7 +167,7 @@ def read_csv_files(spark: SparkSession, files: DataFrame, schema: T.StructType)
         for n, name in zip(raw_names, layout):
             by_name.setdefault(name.lower(), F.col(n))
         parts.append(
-            df.select(*_bind(by_name, schema), F.col("_metadata.file_name").alias("source_file"))
+            df.select(*_bind(by_name, schema), _unescaped("_metadata.file_name").alias("source_file"))
         )
     if not parts:
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("source_file", T.StringType())]))
@@ -179,8 +188,8 @@ def json_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
         lambda m: F.transform_keys(m, lambda k, v: F.lower(k)),
     )
     return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        _unescaped("_metadata.file_path").alias("path"),
+        _unescaped("_metadata.file_name").alias("file_name"),
         records.alias("records"),
     )
 

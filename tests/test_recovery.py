@@ -1,11 +1,13 @@
 """Runs that are repeated or stop midway lose no landed row. All rows are made up."""
 
 import datetime as dt
+import json
 
 import pytest
 
 from stocklane.entities import ENTITIES
 from stocklane.plans import warehouse
+from stocklane.sources.files import _arrow_uri
 from stocklane.sources.ingest import ingest_file_entity
 from stocklane.sources.landing import after_landed, write_landing
 
@@ -49,3 +51,22 @@ def test_a_damaged_document_is_rejected_with_a_reason(spark, tmp_path):
     (status,) = ingest_file_entity(spark, str(tmp_path), str(tmp_path / "landing"), "shipments", LOAD)
     assert (status.status, status.rows_landed) == ("rejected", 0)
     assert status.error
+
+
+@pytest.mark.parametrize("entity", ["shipments", "inventory"])
+def test_a_file_with_blanks_in_its_name_lands_once(spark, tmp_path, entity):
+    spec = ENTITIES[entity]
+    folder = tmp_path / entity
+    folder.mkdir()
+    names = spec.source_schema.names
+    text = json.dumps([dict.fromkeys(names, "1")]) if spec.extension == ".json" else ",".join(names) + "\n" + ",".join("1" for _ in names) + "\n"
+    (folder / f"late 50%+{spec.extension}").write_text(text)
+    for expected in (("late 50%+", "landed", 1), ("late 50%+", "skipped", 0)):
+        (status,) = ingest_file_entity(spark, str(tmp_path), str(tmp_path / "landing"), entity, LOAD)
+        assert (status.unit, status.status, status.rows_landed) == expected
+
+
+def test_headers_are_read_by_escaped_uris():
+    assert _arrow_uri("s3a://raw/inventory/a b.csv") == "s3://raw/inventory/a%20b.csv"
+    assert _arrow_uri("file:/raw/50%.csv") == "file:///raw/50%25.csv"
+    assert _arrow_uri("/raw/a b.csv") == "/raw/a b.csv"
