@@ -1,14 +1,13 @@
 """Links vectors whose cosine is 0.95 or more, by NN-descent.
 
-Each vector keeps a list of its nearest neighbours. The first lists come from groups of vectors
-on the same side of some random planes. Then, round by round, vectors that name the same
-neighbour meet at it and are compared, so neighbours of neighbours become neighbours. After each
-round the lists are audited against the true links of a sample of vectors, which are found by
-brute force over all rows; rounds end when the target recall is reached.
-
-A list that is full of links may be cut short. Such lists are enlarged to everything that links
-reach: the vectors of a component are compared in blocks, in double precision, and their links
-counted there.
+Vectors meet, and all that meet at one place are compared. First they meet on the same side of
+some random planes. Each vector keeps a list of its nearest neighbours, and vectors that name the same neighbour meet at it, so neighbours of neighbours become
+neighbours.
+
+The lists are short, but links are not lost with what they leave out: every meeting also says which
+of its vectors links join, however many there are. The vectors of a component are then compared in
+blocks, in double precision, and their links counted there. An audit compares a sample of vectors
+with all rows by brute force; rounds with new planes follow until the target recall is reached.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocklane.llm.columns import settled
-from stocklane.llm.components import components
+from stocklane.llm.components import components, local_roots
 
 THRESHOLD = 0.95
 NEIGHBOURS = 10
@@ -35,7 +34,7 @@ AUDITED = 512
 #: Rows that one task call compares, as many small meetings.
 ROWS_A_CALL = 16384
 
-LISTS = "id long, near array<struct<cosine:float,id:long>>"
+LISTS = "id long, near array<struct<cosine:float,id:long>>, joined array<long>"
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
@@ -46,19 +45,32 @@ def _unit(vectors: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
     return (found / np.linalg.norm(found, axis=1, keepdims=True)).astype(kind)
 
 
-def _meet(neighbours: int):
-    """For each meeting in a table, every vector's nearest others there."""
+def _joined(unit: np.ndarray, near: np.ndarray, threshold: float) -> np.ndarray:
+    """The first row that links reach from each."""
+    linked = near >= threshold
+    # single precision may err by a little: those at the threshold are compared anew
+    a, b = np.nonzero(np.abs(near - threshold) < 1e-5)
+    linked[a, b] = np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold
+    roots, some = np.arange(len(near)), np.flatnonzero(linked.any(axis=1))
+    if len(some):
+        roots[some] = some[local_roots(linked[np.ix_(some, some)])]
+    return roots
+
+
+def _meet(neighbours: int, threshold: float):
+    """For each meeting in a table, every vector's nearest others there, and the least that links join it to."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("dims", "ascending"), ("place", "ascending"), ("block", "ascending")])
+        table = table.sort_by([(c, "ascending") for c in ("dims", "place", "block", "id")])
         ids = table.column("id").to_numpy()
         keys = np.stack([table.column(c).to_numpy() for c in ("dims", "place", "block")])
         cuts = np.append(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, len(ids))
-        owners, others, cosines, sizes, first = [], [], [], [], 0
+        owners, others, cosines, sizes, least, first = [], [], [], [], [], 0
         for last in cuts.tolist():
             if last - first > 1:
-                unit = _unit(table.column("vector").slice(first, last - first), np.float32)
-                near = unit @ unit.T
+                unit = _unit(table.column("vector").slice(first, last - first), np.float64)
+                single = unit.astype(np.float32)
+                near = single @ single.T
                 np.fill_diagonal(near, -2)
                 width = min(neighbours, last - first - 1)
                 best = np.argpartition(-near, width - 1, axis=1)[:, :width]
@@ -66,85 +78,114 @@ def _meet(neighbours: int):
                 others.append(ids[first + best].reshape(-1))
                 cosines.append(np.take_along_axis(near, best, axis=1).reshape(-1))
                 sizes.append(np.full(last - first, width))
+                least.append(ids[first + _joined(unit, near, threshold)])
             first = last
         joined = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, dtype=kind)
         entries = pa.StructArray.from_arrays([pa.array(joined(cosines, np.float32)), pa.array(joined(others, np.int64))], ["cosine", "id"])
         offsets = np.append(0, np.cumsum(joined(sizes, np.int32))).astype(np.int32)
-        return pa.table({"id": joined(owners, np.int64), "near": pa.ListArray.from_arrays(pa.array(offsets), entries)})
+        owned, roots = joined(owners, np.int64), joined(least, np.int64)
+        linked = owned != roots
+        reached = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(linked)).astype(np.int32)), pa.array(roots[linked]))
+        return pa.table({"id": owned, "near": pa.ListArray.from_arrays(pa.array(offsets), entries), "joined": reached})
 
     return run
 
 
-def _compare(rows: DataFrame, n: int, neighbours: int) -> DataFrame:
+def _compare(rows: DataFrame, n: int, neighbours: int, threshold: float) -> DataFrame:
     """Neighbour lists from all meetings. rows: id, vector, dims, place."""
     crowded = rows.groupBy("dims", "place").agg(F.ceil(F.count("*") / MEETING).alias("blocks")).where("blocks > 1")
     rows = rows.join(crowded, ["dims", "place"], "left").withColumn("block", F.pmod(F.xxhash64("id", "place"), F.coalesce("blocks", F.lit(1))))
     calls = max(1, math.ceil(n / ROWS_A_CALL))
     called = rows.select("id", "vector", "dims", "place", "block", F.pmod(F.xxhash64("dims", "place", "block"), F.lit(calls)).alias("call"))
-    return called.groupBy("call").applyInArrow(_meet(neighbours), LISTS)
+    return called.groupBy("call").applyInArrow(_meet(neighbours, threshold), LISTS)
 
 
 def _nearest(lists: DataFrame, neighbours: int) -> DataFrame:
-    """One list for each vector: the nearest of all its lists, each neighbour once."""
+    """One list for each vector: the nearest of all its lists, each neighbour once; and all that it is joined to."""
     merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False), 1, neighbours)
-    return lists.groupBy("id").agg(merged.alias("near"))
+    return lists.groupBy("id").agg(merged.alias("near"), F.array_distinct(F.flatten(F.collect_list("joined"))).alias("joined"))
 
 
-def _true_links(nodes: DataFrame, n: int, threshold: float) -> DataFrame:
-    """By brute force over all rows, the links of about AUDITED vectors."""
-    chosen = nodes.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(max(1, n // AUDITED))) == 0).select("id", "vector").toArrow()
-    by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    sizes = np.array([len(v) for v in chosen.column("vector").to_pylist()])
-    for size in set(sizes.tolist()):
-        rows = chosen.take(pa.array(np.flatnonzero(sizes == size)))
-        by_size[size] = rows.column("id").to_numpy(), _unit(rows.column("vector"), np.float64)
-    shared = nodes.sparkSession.sparkContext.broadcast(by_size)
+def _recall(nodes: DataFrame, found: DataFrame, n: int, threshold: float) -> float:
+    """The share of true links that lie within components, for a sample of vectors compared with all rows.
 
-    def run(batches):
-        for batch in batches:
-            sizes = batch.column("dims").to_numpy()
-            for size, (queries, sought) in shared.value.items():
-                at = np.flatnonzero(sizes == size)
-                for k in range(0, len(at), 4096):
-                    part = batch.take(pa.array(at[k : k + 4096]))
-                    ids = part.column("id").to_numpy()
-                    linked = (sought @ _unit(part.column("vector"), np.float64).T >= threshold) & (queries[:, None] != ids[None, :])
-                    yield pa.RecordBatch.from_arrays([pa.array(queries), pa.array(linked.sum(axis=1))], ["id", "links"])
+    Of the share of all links and the mean share of each vector's, the lower one counts, so that
+    neither large groups nor lone pairs hide the other's losses.
+    """
+    grouped = nodes.join(found.withColumnRenamed("node", "id"), "id", "left").select("id", "vector", "dims", F.coalesce("component", "id").alias("component"))
+    chosen = grouped.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(max(1, n // AUDITED))) == 0)
+    seen, links, reached, mean = _audit(grouped, chosen, threshold)
+    return min(reached / links, mean) if seen else 1.0
 
-    return nodes.select("id", "vector", "dims").mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
+def _audit(grouped: DataFrame, chosen: DataFrame, threshold: float) -> tuple:
+    """How many of the chosen vectors have links, their links, those within components, and the mean share of these."""
+    taken = chosen.toArrow()
+    sizes, by_size = taken.column("dims").to_numpy(), {}
+    for size in np.unique(sizes).tolist():
+        rows = taken.take(pa.array(np.flatnonzero(sizes == size)))
+        by_size[size] = rows.column("id").to_numpy(), rows.column("component").to_numpy(), _unit(rows.column("vector"), np.float32)
+    shared = grouped.sparkSession.sparkContext.broadcast(by_size)
 
-def neighbour_lists(nodes: DataFrame, threshold: float = THRESHOLD, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
-    """``id`` and ``near``, its nearest others with their cosines. nodes: id, vector, dims."""
-    n, dims = nodes.agg(F.count("*"), F.max("dims")).first()
-    if not n:
-        return nodes.select("id", F.array().cast("array<struct<cosine:float,id:long>>").alias("near"))
-    truth = settled(_true_links(nodes, n, threshold))
-    bits = max(1, min(40, round(math.log2(max(2, n / 64)))))
-    shared = nodes.sparkSession.sparkContext.broadcast(np.random.default_rng(17).standard_normal((dims, TABLES * bits)).astype(np.float32))
+    def run(batches):
+        totals = {size: np.zeros((2, len(ids)), dtype=np.int64) for size, (ids, _, _) in shared.value.items()}
+        for batch in batches:
+            sizes = batch.column("dims").to_numpy()
+            for size, (queries, components, sought) in shared.value.items():
+                at, width = np.flatnonzero(sizes == size), max(64, (1 << 22) // len(queries))
+                for k in range(0, len(at), width):
+                    part = batch.take(pa.array(at[k : k + width]))
+                    # single precision cannot tell what lies at the threshold, so that does not count
+                    linked = sought @ _unit(part.column("vector"), np.float32).T >= threshold + 1e-5
+                    a, b = np.nonzero(linked)
+                    other = queries[a] != part.column("id").to_numpy()[b]
+                    within = other & (components[a] == part.column("component").to_numpy()[b])
+                    totals[size] += np.stack([np.bincount(a[some], minlength=len(queries)) for some in (other, within)])
+        for size, (queries, _, _) in shared.value.items():
+            some = totals[size][0] > 0
+            yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (queries, *totals[size])], ["id", "links", "reached"])
+
+    counted = grouped.mapInArrow(run, "id long, links long, reached long").groupBy("id").agg(F.sum("links").alias("links"), F.sum("reached").alias("reached"))
+    return tuple(counted.agg(F.count("*"), F.sum("links"), F.sum("reached"), F.avg(F.col("reached") / F.col("links"))).first())
+
+
+def _sides(bits: int, tables: int, planes):
+    """Each vector once for every table, placed by the sides of the table's planes on which it lies."""
 
-    def sides(batches):
+    def run(batches):
         for batch in batches:
             for size in np.unique(batch.column("dims").to_numpy()).tolist():
                 part = batch.take(pa.array(np.flatnonzero(batch.column("dims").to_numpy() == size)))
-                above = _unit(part.column("vector"), np.float32) @ shared.value[:size] > 0
-                for table in range(TABLES):
+                above = _unit(part.column("vector"), np.float32) @ planes.value[:size] > 0
+                for table in range(tables):
                     code = above[:, table * bits : (table + 1) * bits] @ (1 << np.arange(bits, dtype=np.int64))
-                    places = pa.array(code * TABLES + table)
+                    places = pa.array(code * tables + table)
                     yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "vector", "dims")), places], ["id", "vector", "dims", "place"])
 
-    first = nodes.select("id", "vector", "dims")
-    placed = first.mapInArrow(sides, T.StructType([*first.schema, T.StructField("place", T.LongType())]))
-    near = settled(_nearest(_compare(placed, n * TABLES, neighbours), neighbours))
-    for _ in range(MOST_ROUNDS):
+    return run
+
+
+def linked_groups(nodes: DataFrame, threshold: float = THRESHOLD, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
+    """``node`` and ``component``, the least id that links reach, of each vector with links.
+
+    nodes: id, vector, dims.
+    """
+    n, dims = nodes.agg(F.count("*"), F.max("dims")).first()
+    if not n:
+        return nodes.select(F.col("id").alias("node"), F.col("id").alias("component"))
+    bits, tables = max(1, min(40, round(math.log2(max(2, n / 64))))), TABLES
+    first, near = nodes.select("id", "vector", "dims"), None
+    for turn in range(MOST_ROUNDS):
+        planes = nodes.sparkSession.sparkContext.broadcast(np.random.default_rng([17, turn]).standard_normal((dims, tables * bits), dtype=np.float32))
+        placed = first.mapInArrow(_sides(bits, tables, planes), T.StructType([*first.schema, T.StructField("place", T.LongType())]))
+        lists = _compare(placed, n * tables, neighbours, threshold)
+        near = settled(_nearest(lists.unionByName(near) if near else lists, neighbours))
         hubs = first.join(near, "id", "left").select("id", "vector", "dims", F.explode(F.concat(F.array("id"), F.coalesce(F.col("near.id"), F.array().cast("array<long>")))).alias("place"))
-        lists = _compare(hubs, n * (neighbours + 1), neighbours)
-        near = settled(_nearest(lists.unionByName(near), neighbours))
-        found = F.size(F.filter("near", lambda x: x["cosine"] >= threshold - 1e-6))
-        audit = truth.join(near, "id", "left").agg(F.sum(F.least("links", F.lit(neighbours))), F.sum(F.least(F.coalesce(found, F.lit(0)), F.col("links")))).first()
-        if not audit[0] or audit[1] >= recall * audit[0]:
+        near = settled(_nearest(_compare(hubs, n * (neighbours + 1), neighbours, threshold).unionByName(near), neighbours))
+        found = settled(components(near.select("id", F.explode("joined").alias("other")), "id", "other"))
+        if _recall(first, found, n, threshold) >= recall:
             break
-    return near
+    return found
 
 
 COUNTED = "id long, links long"
@@ -180,14 +221,7 @@ def embedding_links(
     sound = F.col("id").isNotNull() & F.coalesce(~odd, F.lit(False)) & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("vector", F.when(sound, F.col("vector")))
     nodes = settled(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("dims", F.size("vector")))
-    near = neighbour_lists(nodes.select("id", "vector", "dims"), threshold, neighbours, recall)
-    links = near.select("id", F.explode("near").alias("other")).select("id", F.col("other.id").alias("other"), "other.cosine")
-    # single precision may err by a little: those at the threshold are compared anew
-    sure, close = links.where(F.col("cosine") >= threshold + 1e-5), links.where(F.abs(F.col("cosine") - threshold) < 1e-5)
-    a, b = nodes.select("id", F.col("vector").alias("a")), nodes.select(F.col("id").alias("other"), F.col("vector").alias("b"))
-    product = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q), F.lit(0.0), lambda s, v: s + v)
-    exact = close.join(a, "id").join(b, "other").where(product("a", "b") / F.sqrt(product("a", "a") * product("b", "b")) >= threshold)
-    found = settled(components(sure.select("id", "other").unionByName(exact.select("id", "other")), "id", "other"))
+    found = linked_groups(nodes.select("id", "vector", "dims"), threshold, neighbours, recall)
     blocks = found.groupBy("component").agg(F.ceil(F.count("*") / (2 * MEETING)).cast("int").alias("blocks"))
     members = found.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     paired = members.withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(

@@ -114,3 +114,12 @@ def test_vector_links_equal_brute_force(spark):
         k = r["vec_id"]
         assert (r["n_links"], r["component_id"], r["kept"]) == (len(near[k]), least[k], least[k] == k)
     assert embedding_links(vectors.limit(0)).count() == 0
+
+
+def test_links_between_tight_groups_are_counted(spark):
+    """Two groups of 15 near copies, each vector linked with all others of both."""
+    draw, one, other = np.random.default_rng(3), np.eye(32)[0], np.eye(32)[1]
+    centres = [one, 0.965 * one + np.sqrt(1 - 0.965**2) * other]
+    rows = [(c + draw.standard_normal(32) * 0.002).tolist() for c in centres for _ in range(15)]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    assert {(r["n_links"], r["component_id"]) for r in embedding_links(vectors).collect()} == {(29, 0)}
