@@ -1,7 +1,9 @@
 """Links vectors whose cosine is 0.95 or more, by NN-descent.
 
 Vectors meet, and all that meet at one place are compared. First they meet on the same side of
-some random planes. Each vector keeps a list of its nearest neighbours, and vectors that name the same neighbour meet at it, so neighbours of neighbours become
+some random planes; the number of such tables grows with the rows, so that a pair at the threshold
+meets as surely in a large table as in a small one. Each vector keeps a list of its nearest
+neighbours, and vectors that name the same neighbour meet at it, so neighbours of neighbours become
 neighbours.
 
 The lists are short, but links are not lost with what they leave out: every meeting also says which
@@ -25,12 +27,14 @@ from stocklane.llm.components import components, local_roots
 
 THRESHOLD = 0.95
 NEIGHBOURS = 10
-TABLES = 3
 #: Vectors that meet at one place; more are divided into blocks.
 MEETING = 512
 RECALL = 0.995
 MOST_ROUNDS = 8
-AUDITED = 512
+#: Vectors that the audit takes. While fewer than LINKED of them have links it takes more, up to MOST_AUDITED.
+AUDITED = 2048
+MOST_AUDITED = 16384
+LINKED = 200
 #: Rows that one task call compares, as many small meetings.
 ROWS_A_CALL = 16384
 
@@ -113,9 +117,13 @@ def _recall(nodes: DataFrame, found: DataFrame, n: int, threshold: float) -> flo
     neither large groups nor lone pairs hide the other's losses.
     """
     grouped = nodes.join(found.withColumnRenamed("node", "id"), "id", "left").select("id", "vector", "dims", F.coalesce("component", "id").alias("component"))
-    chosen = grouped.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(max(1, n // AUDITED))) == 0)
-    seen, links, reached, mean = _audit(grouped, chosen, threshold)
-    return min(reached / links, mean) if seen else 1.0
+    sample = AUDITED
+    while True:
+        part = max(1, n // sample)
+        seen, links, reached, mean = _audit(grouped, grouped.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(part)) == 0), threshold)
+        if seen >= LINKED or part == 1 or sample >= MOST_AUDITED:
+            return min(reached / links, mean) if seen else 1.0
+        sample *= 8
 
 
 def _audit(grouped: DataFrame, chosen: DataFrame, threshold: float) -> tuple:
@@ -165,16 +173,27 @@ def _sides(bits: int, tables: int, planes):
     return run
 
 
+def plane_tables(n: int, threshold: float, recall: float) -> tuple[int, int]:
+    """Planes of a table, and how many tables ``n`` vectors need.
+
+    A plane divides two vectors with a chance of their angle by pi. A pair at the threshold misses
+    all tables with half the chance that the recall leaves.
+    """
+    bits = max(1, min(40, round(math.log2(max(2, n / 64)))))
+    together = min(0.999, (1 - math.acos(threshold) / math.pi) ** bits)
+    return bits, max(1, math.ceil(math.log((1 - recall) / 2) / math.log1p(-together)))
+
+
 def linked_groups(nodes: DataFrame, threshold: float = THRESHOLD, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """``node`` and ``component``, the least id that links reach, of each vector with links.
 
-    nodes: id, vector, dims.
+    nodes: id, vector, dims. Raises when the target recall is not reached.
     """
     n, dims = nodes.agg(F.count("*"), F.max("dims")).first()
     if not n:
         return nodes.select(F.col("id").alias("node"), F.col("id").alias("component"))
-    bits, tables = max(1, min(40, round(math.log2(max(2, n / 64))))), TABLES
-    first, near = nodes.select("id", "vector", "dims"), None
+    bits, tables = plane_tables(n, threshold, recall)
+    first, near, reached = nodes.select("id", "vector", "dims"), None, 0.0
     for turn in range(MOST_ROUNDS):
         planes = nodes.sparkSession.sparkContext.broadcast(np.random.default_rng([17, turn]).standard_normal((dims, tables * bits), dtype=np.float32))
         placed = first.mapInArrow(_sides(bits, tables, planes), T.StructType([*first.schema, T.StructField("place", T.LongType())]))
@@ -183,9 +202,10 @@ def linked_groups(nodes: DataFrame, threshold: float = THRESHOLD, neighbours: in
         hubs = first.join(near, "id", "left").select("id", "vector", "dims", F.explode(F.concat(F.array("id"), F.coalesce(F.col("near.id"), F.array().cast("array<long>")))).alias("place"))
         near = settled(_nearest(_compare(hubs, n * (neighbours + 1), neighbours, threshold).unionByName(near), neighbours))
         found = settled(components(near.select("id", F.explode("joined").alias("other")), "id", "other"))
-        if _recall(first, found, n, threshold) >= recall:
-            break
-    return found
+        reached = _recall(first, found, n, threshold)
+        if reached >= recall:
+            return found
+    raise RuntimeError(f"vector links reach a recall of {reached:.4f} after {MOST_ROUNDS} rounds, not {recall}")
 
 
 COUNTED = "id long, links long"

@@ -123,3 +123,15 @@ def test_links_between_tight_groups_are_counted(spark):
     rows = [(c + draw.standard_normal(32) * 0.002).tolist() for c in centres for _ in range(15)]
     vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
     assert {(r["n_links"], r["component_id"]) for r in embedding_links(vectors).collect()} == {(29, 0)}
+
+
+def test_rare_pairs_are_found_in_a_larger_table(spark):
+    """100 pairs at cosine 0.955 among 20,000 vectors that link with nothing else."""
+    draw = np.random.default_rng(5)
+    rows = draw.standard_normal((20_000, 48))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    a, b = rows[:100], rows[100:200]
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    rows[100:200] = 0.955 * a + np.sqrt(1 - 0.955**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")
+    assert embedding_links(vectors).where("n_links = 1").count() >= 198
