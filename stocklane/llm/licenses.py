@@ -1,7 +1,9 @@
 """Finds the licence of each file: from its own notice, or from the nearest folder above.
 
 Lines that speak of licences, wherever they stand in a text, are compared with templates by the
-cosine of sparse TF-IDF vectors; the words' document frequencies are counted over all files. The
+cosine of sparse TF-IDF vectors. All words count, those that no template holds too, so a notice of
+a licence without a template is not taken for a relative's. The words' document frequencies are
+counted over all files. An SPDX identifier names its licence itself. The
 licence of a file that speaks for its folder (a licence file, a readme or an index) passes to files
 without a notice of their own, unless a nearer folder has another.
 """
@@ -22,18 +24,34 @@ from stocklane.llm.words import text_slices, word_hashes
 #: Notices as files carry them, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
+    "AGPL-3.0": (
+        "Licensed under the GNU Affero General Public License, version 3",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", "Licensed under the Simplified BSD License"),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD 3-Clause License"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-NC-ND-4.0": ("Licensed under CC BY-NC-ND 4.0", "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0", "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0", "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "GPL-2.0": (
+        "Licensed under the GNU General Public License, version 2",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    ),
     "GPL-3.0": ("Licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    "ISC": ("Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     "MIT": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "MPL-2.0": ("Licensed under the Mozilla Public License, version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 }
-NOTICE = regex.compile(rb"[^\n]*\b(?:licen[cs]e[ds]?|spdx-license-identifier|permission is hereby granted|redistribution and use)\b[^\n]*", regex.IGNORECASE)
-#: A notice must be this close to a template. Longer lines are cut into overlapping pieces.
+NOTICE = regex.compile(rb"[^\n]*\b(?:licen[cs]e[ds]?|spdx-license-identifier|permission is hereby granted|permission to use|redistribution and use)\b[^\n]*", regex.IGNORECASE)
+SPDX = regex.compile(rb"spdx-license-identifier:\s*\(?([a-z0-9.-]+?)(?:-only|-or-later)?(?![a-z0-9.-])", regex.IGNORECASE)
+#: A notice must be this close to a template. Of longer lines, pieces of the template's length are compared.
 SIMILARITY = 0.5
-PIECE_WORDS = 16
+#: Words share so many counters of files, so that any vocabulary fits.
+COUNTERS = 1 << 18
 #: Names of files that speak for their folder; the empty name is a folder's index.
 FOLDER_FILES = r"(?i)^(|index|readme|licen[cs]e|copying)([.].*)?$"
 
@@ -41,61 +59,80 @@ FOUND = T.StructType([T.StructField("license", T.StringType()), T.StructField("s
 
 
 class Templates:
-    """Unit TF-IDF vectors of the templates over their own vocabulary."""
-
-    def __init__(self, texts: dict[str, tuple[str, ...]], frequency: dict[int, int], files: int):
-        self.names = [name for name, notices in sorted(texts.items()) for _ in notices]
-        words = [word_hashes(pa.array([t]))[0] for _, notices in sorted(texts.items()) for t in notices]
+    """Unit TF-IDF vectors of the templates, the longest first."""
+
+    def __init__(self, texts: dict[str, tuple[str, ...]], frequency: np.ndarray, files: int):
+        self.rarity = np.log((1 + files) / (1 + frequency)) + 1
+        found = [(name, word_hashes(pa.array([t]))[0]) for name, notices in sorted(texts.items()) for t in notices]
+        found.sort(key=lambda x: -len(x[1]))
+        self.names, words = [name for name, _ in found], [w for _, w in found]
+        self.sizes = [len(w) for w in words]
         self.vocabulary = np.unique(np.concatenate(words))
-        self.rarity = np.log((1 + files) / (1 + np.array([frequency.get(int(w), 0) for w in self.vocabulary.view(np.int64)]))) + 1
-        self.vectors = np.stack([self._weights(w) for w in words])
-        self.vectors /= np.linalg.norm(self.vectors, axis=1, keepdims=True)
-
-    def _weights(self, words: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
-        known = self.vocabulary[at] == words
-        return np.bincount(at[known], minlength=len(self.vocabulary)) * self.rarity
+        # the last column stands for words of no template
+        counts = np.stack([np.bincount(np.searchsorted(self.vocabulary, w), minlength=len(self.vocabulary) + 1) for w in words])
+        squares = np.append(self.rarity[_counter(self.vocabulary)] ** 2, 0)
+        self.products = counts * squares
+        self.lengths = np.sqrt((counts**2 * squares).sum(axis=1))
 
     def best(self, line: bytes) -> tuple[float, str | None]:
-        """The template closest to a piece of the line."""
+        """The template closest to a piece of the line; of equals, the longest."""
+        if stated := SPDX.search(line):
+            return 1.0, stated[1].decode()
         words = word_hashes(pa.array([line.decode("utf-8", "replace")]))[0]
-        best: tuple[float, str | None] = (0.0, None)
-        for first in range(0, max(1, len(words) - PIECE_WORDS // 2), PIECE_WORDS // 2):
-            vector = self._weights(words[first : first + PIECE_WORDS])
-            if length := np.linalg.norm(vector):
-                cosines = self.vectors @ (vector / length)
-                k = int(cosines.argmax())
-                best = max(best, (float(cosines[k]), self.names[k]), key=lambda x: x[0])
+        if not len(words):
+            return 0.0, None
+        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        at = np.where(self.vocabulary[at] == words, at, len(self.vocabulary))
+        squares = self.rarity[_counter(words)] ** 2
+        sums, best = np.append(0, np.cumsum(squares)), (0.0, None)
+        for k, name in enumerate(self.names):
+            size = min(self.sizes[k], len(words))
+            products = np.append(0, np.cumsum(self.products[k][at]))
+            products = products[size:] - products[:-size]
+            # words that repeat make a piece longer than this, so no cosine is above its bound
+            bounds = products / (self.lengths[k] * np.sqrt(sums[size:] - sums[:-size]))
+            for first in np.argsort(-bounds).tolist():
+                if bounds[first] <= best[0] + 1e-9:
+                    break
+                _, where, times = np.unique(words[first : first + size], return_index=True, return_counts=True)
+                cosine = products[first] / (self.lengths[k] * np.sqrt((times**2 * squares[first + where]).sum()))
+                if cosine > best[0] + 1e-9:
+                    best = float(cosine), name
         return best
 
 
-def _frequencies(files: DataFrame, text: str, texts: dict[str, tuple[str, ...]]) -> tuple[dict[int, int], int]:
-    """In how many files each word of the templates occurs, and how many files there are."""
-    vocabulary = np.unique(np.concatenate([word_hashes(pa.array([t]))[0] for notices in texts.values() for t in notices]))
+def _counter(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _frequencies(files: DataFrame, text: str) -> tuple[np.ndarray, int]:
+    """In how many files the words of each counter occur, and how many files there are."""
 
     def run(batches):
+        total = np.zeros(COUNTERS + 1, dtype=np.int64)
         for texts in (b.column(0).slice(first, last - first) for b in batches for first, last in text_slices(b.column(0))):
             words, offsets = word_hashes(texts)
-            at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-            known = np.flatnonzero(vocabulary[at] == words)
-            rows = np.searchsorted(offsets, known, side="right") - 1
-            pairs = np.unique(rows * len(vocabulary) + at[known])
-            counts = np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(vocabulary.view(np.int64), 0)), pa.array(np.append(counts, len(texts)))], ["word", "files"])
+            pairs = np.sort(np.repeat(np.arange(len(texts)), np.diff(offsets)) * COUNTERS + _counter(words))
+            new = np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
+            total += np.bincount(pairs[new] % COUNTERS, minlength=COUNTERS + 1)
+            total[COUNTERS] += len(texts)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "files"])
 
-    # the templates' vocabulary bounds what comes back
-    counted = files.select(text).mapInArrow(run, "word long, files long").groupBy("word").agg(F.sum("files").alias("files")).collect()
-    found = {r["word"]: r["files"] for r in counted}
-    return found, found.pop(0, 0)
+    # the number of counters bounds what comes back
+    counted = files.select(text).mapInArrow(run, "counter long, files long").groupBy("counter").agg(F.sum("files").alias("files")).toArrow()
+    found = np.zeros(COUNTERS + 1, dtype=np.int64)
+    found[counted.column("counter").to_numpy()] = counted.column("files").to_numpy()
+    return found[:COUNTERS], int(found[COUNTERS])
 
 
 def own_licenses(files: DataFrame, text: str = "text", texts: dict[str, tuple[str, ...]] = TEMPLATES, similarity: float = SIMILARITY, keep: list[str] | None = None) -> DataFrame:
     """``files`` with the ``license`` of their own notice and its ``similarity``, or nulls."""
-    frequency, n = _frequencies(files, text, texts)
+    frequency, n = _frequencies(files, text)
     shared = files.sparkSession.sparkContext.broadcast(Templates(texts, frequency, n))
 
     def run(found: pa.Array) -> list[pa.Array]:
-        maybe = pc.match_substring_regex(pc.fill_null(found, ""), "licen[cs]e|permission is hereby|redistribution and use", ignore_case=True)
+        maybe = pc.match_substring_regex(pc.fill_null(found, ""), "licen[cs]e|permission is hereby|permission to use|redistribution and use", ignore_case=True)
         names: list[str | None] = [None] * len(found)
         scores: list[float | None] = [None] * len(found)
         for k in np.flatnonzero(maybe.to_numpy(zero_copy_only=False)).tolist():

@@ -144,3 +144,18 @@ def test_licenses_come_from_notices_and_folders(spark):
     assert scan_licenses(files.limit(0)).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    notices = {
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "This program is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "Licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "Released under the ISC License": "ISC",
+        "// SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+        "Permission is hereby granted to enter the garden on Sundays": None,
+    }
+    plain = [f"the text of a page under version {k % 9}" for k in range(200)]
+    files = spark.createDataFrame([(k, None, t) for k, t in enumerate([*notices, *plain])], "file_id long, path string, text string")
+    found = {r["file_id"]: r["license"] for r in scan_licenses(files).collect()}
+    assert [found[k] for k in range(len(notices))] == list(notices.values())
