@@ -5,7 +5,8 @@ bootstrap. The two words before a seed are a lexical pattern. Patterns and the v
 them anywhere in the corpus make a graph, which Spark scores in turns: a pattern is as good as the
 values that follow it, a value as good as the best pattern before it. What else follows a pattern
 counts against it, so words that stand before anything score low. Good patterns then mark
-identifiers of unknown form. Only built-in functions run.
+identifiers of unknown form, by a join on the two words, so there may be any number of them. Only
+built-in functions run.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: An identifier of unknown form: a word with at least four digits.
 IDENTIFIER = r"(?=(?:[A-Za-z_/-]*+[0-9]){4})[A-Za-z0-9_/-]{6,}+"
+#: The two words before an identifier, with few marks between.
+CONTEXT = r"([\p{L}\p{N}]++)[^\p{L}\p{N}]{1,5}+([\p{L}\p{N}]++)[^\p{L}\p{N}]{1,5}+$"
 
-#: A pattern needs so many different seeds, and one in so many of all of them, which bounds the
-#: number of patterns whatever the corpus holds.
+#: A pattern needs so many different seeds, however large the corpus is.
 LEAST_SEEDS = 5
-ONE_SEED_IN = 10_000
+#: More patterns than this are joined by a shuffle.
+SENT_TO_ALL = 500_000
 TURNS = 3
 GOOD = 0.8
 #: Unscored values added to each pattern's, so that few occurrences prove little.
@@ -79,34 +82,35 @@ def _words(text: Column) -> Column:
     return F.transform(F.split(F.lower(text), r"\s+"), lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}+]+|[^\p{L}\p{N}]+$", ""))
 
 
-def context_patterns(documents: DataFrame, seeds: DataFrame, text: str = "text") -> list[str]:
-    """Pairs of words after which personal data stands. seeds: spans, one array a row.
+def _sized(patterns: DataFrame) -> DataFrame:
+    """Patterns that are few enough go to all tasks, so that a common one burdens none."""
+    return F.broadcast(patterns) if patterns.count() <= SENT_TO_ALL else patterns
 
-    At most ONE_SEED_IN patterns can qualify; only those that score well come to the driver.
-    """
+
+def context_patterns(documents: DataFrame, seeds: DataFrame, text: str = "text") -> DataFrame:
+    """``pattern``: pairs of words after which personal data stands. seeds: spans, one array a row."""
     found = seeds.select(F.explode("spans").alias("s")).select(
         F.regexp_extract(F.lower("s.before"), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]+([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1).alias("first"),
         F.regexp_extract(F.lower("s.before"), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]+([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 2).alias("second"),
         F.xxhash64("s.text").alias("value"),
     )
-    total = seeds.agg(F.sum(F.size("spans"))).first()[0] or 0
     supported = (
         found.where("first != ''")
         .select(F.concat_ws(" ", "first", "second").alias("pattern"), "value")
         .distinct()
         .groupBy("pattern")
         .count()
-        .where(F.col("count") >= max(LEAST_SEEDS, total / ONE_SEED_IN))
+        .where(F.col("count") >= LEAST_SEEDS)
         .select("pattern")
     )
     supported = settled(supported)
     if supported.isEmpty():
-        return []
+        return supported
     words = with_once(documents.select(text), "words", _words(F.coalesce(F.col(text), F.lit(""))))
     pairs = words.where(F.size("words") > 2).select(
         F.explode(F.transform(F.sequence(F.lit(3), F.size("words")), lambda i: F.struct(F.concat_ws(" ", F.element_at("words", i - 2), F.element_at("words", i - 1)).alias("pattern"), F.element_at("words", i).alias("value")))).alias("p")
     )
-    edges = settled(pairs.select("p.pattern", "p.value").join(F.broadcast(supported), "pattern").groupBy("pattern", "value").agg(F.count("*").alias("times")))
+    edges = settled(pairs.select("p.pattern", "p.value").join(_sized(supported), "pattern").groupBy("pattern", "value").agg(F.count("*").alias("times")))
     seed = F.col("value").rlike(r"^[^@]+@[a-z0-9-]+(\.[a-z0-9-]+)+$|^[0-9]+(\.[0-9]+){3}$|^[0-9]{13,19}$|^\+[0-9]")
     unknown = F.col("value").rlike("^" + IDENTIFIER + "$")
     scored = edges.select("pattern", "value", "times", seed.alias("seed"), unknown.alias("unknown"), F.when(seed, 1.0).otherwise(0.0).alias("score"))
@@ -116,35 +120,55 @@ def context_patterns(documents: DataFrame, seeds: DataFrame, text: str = "text")
         linked = scored.where("unknown and not seed").join(patterns, "pattern").groupBy("value").agg(F.max("good").alias("best"))
         scored = settled(scored.drop("best").join(linked, "value", "left").withColumn("score", F.coalesce(F.when(F.col("seed"), 1.0), F.col("best"), F.lit(0.0))).select("pattern", "value", "times", "seed", "unknown", "score"))
     good = scored.groupBy("pattern").agg((F.sum(F.col("times") * F.col("score")) / (F.sum("times") + DOUBT)).alias("good")).where(F.col("good") >= GOOD)
-    return sorted(r["pattern"] for r in good.select("pattern").collect())
+    return settled(good.select("pattern"))
+
 
+def _identifiers(text: Column, by_form: Column) -> Column:
+    """Identifiers of unknown form where no other span lies, each with the two words before it."""
 
-def _after(patterns: list[str]) -> str:
-    """A pattern for identifiers that follow one of some pairs of words."""
-    pairs = "|".join(r"\Q" + a + r"\E[^\p{L}\p{N}]{1,5}\Q" + b + r"\E" for a, b in (p.split(" ") for p in patterns))
-    return r"(?<=(?<![\p{L}\p{N}])(?i:" + pairs + r")[^\p{L}\p{N}]{1,5})" + IDENTIFIER
+    def paired(found: Column) -> Column:
+        def one(s: Column, i: Column) -> Column:
+            # what stands before a match ends at the match before it, which may hold one of the words
+            last = F.get(found, i - 1)
+            before = F.lower(F.concat(F.coalesce(F.concat(last["before"], last["text"]), F.lit("")), s["before"]))
+            return F.struct(F.concat_ws(" ", F.regexp_extract(before, CONTEXT, 1), F.regexp_extract(before, CONTEXT, 2)).alias("pattern"), s.alias("span"))
 
+        return F.filter(F.transform(found, one), lambda x: (x["pattern"] != " ") & ~covered(x["span"], by_form))
 
-def find_personal_data(documents: DataFrame, patterns: list[str], text: str = "text") -> DataFrame:
+    return let(find(text, r"(?<![\p{L}\p{N}_/-])" + IDENTIFIER, KINDS.index("context")), paired)
+
+
+def _searched(documents: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """``row``, ``document`` (the columns ``keep``), ``spans`` found by form, and ``identifiers``."""
+    whole = F.coalesce(documents[text], F.lit(""))
+    found = with_once(documents.select(F.struct(*keep).alias("document"), whole.alias("whole")), "spans", _by_form(F.col("whole")).cast(f"array<{SPAN}>"))
+    found = with_once(found, "identifiers", _identifiers(F.col("whole"), F.col("spans")))
+    return settled(found.select(F.monotonically_increasing_id().alias("row"), "document", "spans", "identifiers"))
+
+
+def _with_contexts(searched: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``searched`` with the identifiers after one of ``patterns`` among its spans."""
+    marked = searched.select("row", F.explode("identifiers").alias("i")).select("row", "i.pattern", "i.span").join(_sized(patterns), "pattern")
+    marked = marked.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("marked"))
+    return searched.join(marked, "row", "left").withColumn("spans", F.when(F.col("marked").isNull(), F.col("spans")).otherwise(F.concat("spans", "marked")))
+
+
+def find_personal_data(documents: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``personal``, an array of spans sorted by kind and start.
 
     A span has ``start`` and ``end`` in characters (end exclusive), ``kind`` (its place in
     KINDS), the matched ``text`` and up to 60 characters ``before`` it. Identifiers after one of
-    ``patterns`` count where no other span lies. A null or empty text has none; repeated rows are
-    searched each on its own; a column named ``personal`` is replaced.
+    ``patterns`` (as from ``context_patterns``) count where no other span lies. A null or empty text
+    has none; repeated rows are searched each on its own; a column named ``personal`` is replaced.
     """
-    whole = F.coalesce(documents[text], F.lit(""))
-    found = _by_form(whole)
-    if patterns:
-        found = let(found, lambda b: F.concat(b, F.filter(find(whole, _after(patterns), 4), lambda s: ~covered(s, b))))
-    return with_once(drop_clashes(documents, ["personal"] if text != "personal" else []), "personal", found.cast(f"array<{SPAN}>"))
+    found = _with_contexts(_searched(documents, text, documents.columns), patterns).select("document.*", F.col("spans").alias("__personal"))
+    return drop_clashes(found, ["personal"]).withColumnRenamed("__personal", "personal")
 
 
 def personal_data_report(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts and places of the personal data of each document, contexts learnt from all."""
-    base = settled(find_personal_data(documents.select(key, text), [], text).select(key, F.col("personal").alias("spans")))
-    patterns = context_patterns(documents, base, text)
-    found = find_personal_data(documents.select(key, text), patterns, text).select(key, F.col("personal").alias("spans")) if patterns else base
+    searched = _searched(documents, text, [key]).select("row", F.col("document")[key].alias(key), "spans", "identifiers")
+    found = _with_contexts(searched, context_patterns(documents, searched, text))
     by_form = F.filter("spans", lambda s: s["kind"] < 4)
     return found.select(
         key,

@@ -65,6 +65,13 @@ def test_personal_data_equals_python_and_contexts_are_learnt(spark):
     assert found[hidden]["spans"] == "context:28:37"
 
 
+def test_contexts_are_learnt_among_many_other_seeds(spark):
+    """The addresses and the membership number are made up."""
+    rows = [*(f"his membership number a{k}@b.com" for k in range(20)), "Membership number: QX12345-7 baz", *["c@d.com " * 100] * 2200]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert personal_data.personal_data_report(documents).where("doc_id = 20").first()["spans"] == "context:19:28"
+
+
 def test_urls_follow_rules_then_mined_tokens(spark):
     labelled = [(f"http://spam.biz/x/{k}", True) for k in range(30)] + [(f"http://ok.biz/x/{k}", False) for k in range(30)] + [(None, True), ("q", None)]
     pages = [(1, "http://A.spam.BIZ/x/9?q"), (2, "https://ok.biz/x"), (3, None), (4, "nope"), (5, "http://m.example.org/es/1"), (6, "x://com/de/://b#"), (6, "http://spam.biz?a")]
