@@ -35,19 +35,25 @@ ALLOWED = (
 @dataclass(frozen=True)
 class CharacterClass:
     characters: str  # pattern of a whole candidate
-    window: int
     bits: float  # entropy from which a window counts as random
 
 
-#: The first class that a candidate belongs to judges it.
-CLASSES = (CharacterClass("[0-9A-Fa-f]+", 20, 3.1), CharacterClass("[A-Za-z0-9+/_=-]+", 20, 3.8))
+WINDOW = 20
+#: The first class that a candidate belongs to judges it. The fewer characters an alphabet has, the
+#: more often they repeat: of random windows of one letter case and digits, 99 in 100 reach 3.4 bits.
+CLASSES = (
+    CharacterClass("[0-9A-Fa-f]+", 3.1),
+    CharacterClass("[a-z0-9]+", 3.4),
+    CharacterClass("[A-Z0-9]+", 3.4),
+    CharacterClass("[A-Za-z0-9+/_=-]+", 3.8),
+)
 
 
 def _information(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
 
-def random_part(candidate: Column, window: int, bits: float) -> Column:
+def random_part(candidate: Column, window: int, bits: Column) -> Column:
     """``start`` and ``end`` of the part that windows of high entropy cover, or null."""
     letters = F.transform(F.split(candidate, ""), F.ascii)
 
@@ -66,7 +72,7 @@ def random_part(candidate: Column, window: int, bits: float) -> Column:
     return let(letters, slide)
 
 
-def _move(state: Column, i: Column, c: Column, window: int, bits: float) -> Column:
+def _move(state: Column, i: Column, c: Column, window: int, bits: Column) -> Column:
     same = c["enters"] == c["leaves"]
     more = F.element_at(state["counts"], c["enters"] + 1)
     less = F.when(c["leaves"] >= 0, F.element_at(state["counts"], F.greatest(c["leaves"], F.lit(0)) + 1)).otherwise(F.lit(0))
@@ -90,11 +96,11 @@ def _random_spans(text: Column, base: Column, allowed: tuple[str, ...]) -> Colum
     plain = "^(?:" + "|".join(allowed or ["(?!)"]) + ")$"
 
     def judge(span: Column) -> Column:
-        part = F.lit(None).cast("struct<start:int,end:int>")
+        limit = F.lit(None).cast("double")
         for c in reversed(CLASSES):
-            part = F.when(span["text"].rlike(f"^{c.characters}$"), random_part(span["text"], c.window, c.bits)).otherwise(part)
+            limit = F.when(span["text"].rlike(f"^{c.characters}$"), F.lit(c.bits)).otherwise(limit)
         return let(
-            part,
+            let(limit, lambda bits: random_part(span["text"], WINDOW, bits)),
             lambda p: F.when(
                 p.isNotNull(),
                 F.struct(

@@ -40,6 +40,14 @@ def test_secrets_equal_python_and_are_masked(spark):
     assert secrets.secret_report(documents.limit(0)).count() == 0
 
 
+def test_random_strings_of_one_letter_case_are_secrets(spark):
+    """About one in 100 repeats its characters too often to tell."""
+    pick = random.Random(6)
+    rows = ["id " + "".join(pick.choices(letters + "0123456789", k=20)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(200)]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert secrets.find_secrets(documents).where("size(secrets) > 0").count() >= 388
+
+
 def luhn(digits):
     return sum(sum(divmod(2 * int(d), 10)) if k % 2 else int(d) for k, d in enumerate(reversed(digits))) % 10 == 0
 
