@@ -37,6 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+#: Folders that this process named and may remove again.
+_OWN: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path below the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark)}/stocklane-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/stocklane-{name}-{uuid.uuid4().hex[:12]}"
+    _OWN.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``scratch_path`` named in this process; any other raises."""
+    _OWN.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
