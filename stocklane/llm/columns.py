@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stocklane.llm.words import text_slices
+from stocklane.session import checkpoint_root
 
 
 def drop_clashes(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -48,11 +49,9 @@ def settled(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder and read from there.
 
     Lost executors then cost a reread, not the work before it. The folder is the one that
-    ``spark.checkpoint.dir`` names; a session without one uses its warehouse folder, which
-    the cluster shares as well.
+    ``spark.checkpoint.dir`` names; a session without one raises.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(shared or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint()

@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklane.llm import bpe, decontamination, embedding_links, licenses, near_duplicates, personal_data, secrets, sharding, toxicity, url_filter
+from stocklane.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    embedding_links,
+    lexical_search,
+    licenses,
+    near_duplicates,
+    personal_data,
+    repeated_lines,
+    secrets,
+    sharding,
+    toxicity,
+    url_filter,
+)
 
 SHARDS = 24
 
@@ -106,3 +120,19 @@ def personal_data_places(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-equal vectors of each vector, and its number of links."""
     return embedding_links.embedding_links(_table(spark, folder, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector, and how closely the clusters lie."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most words with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to others that repeat them, and a digest of the rest."""
+    found = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
