@@ -38,15 +38,17 @@ def _version(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def _long_lines(documents: DataFrame, key: str, text: str, least: int) -> DataFrame:
-    """``doc``, ``version``, ``line`` (its place) and two hashes of each line that may be dropped."""
+def _folded(line: Column) -> Column:
+    """A-Z in lower case, and nothing else. Lines of ASCII alone take the faster way."""
+    return F.when(F.octet_length(line) == F.length(line), F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
 
-    def hashes(line: Column) -> Column:
-        bare = F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, LOWER)
-        return F.when(F.length(bare) >= least, F.struct(F.xxhash64(bare).alias("h1"), F.xxhash64(F.lit(1), bare).alias("h2")))
 
-    lines = documents.select(documents[key].alias("doc"), _version(documents[text]).alias("version"), F.posexplode(F.transform(split_lines(documents[text]), hashes)).alias("line", "h"))
-    return lines.where("h is not null").select("doc", "version", "line", "h.h1", "h.h2")
+def _long_lines(documents: DataFrame, key: str, text: str, least: int) -> DataFrame:
+    """``doc``, ``version``, ``line`` (its place) and two hashes of each line that may be dropped."""
+    lines = documents.select(documents[key].alias("doc"), _version(documents[text]).alias("version"), F.posexplode(split_lines(documents[text])).alias("line", "words"))
+    bare = lines.where(F.length("words") >= least).withColumn("words", F.btrim("words", F.lit(BLANKS)))
+    folded = bare.where(F.length("words") >= least).withColumn("words", _folded(F.col("words")))
+    return folded.select("doc", "version", "line", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"))
 
 
 def _shared_lines(lines: DataFrame, least: int) -> DataFrame:
