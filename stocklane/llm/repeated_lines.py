@@ -20,7 +20,7 @@ LEAST_CHARACTERS = 40
 #: A line is dropped when so many documents hold it.
 LEAST_DOCUMENTS = 5
 #: Ranges of hashes are 2**RANGE_BITS in number; a block holds 2**BLOCK_BITS document ids.
-RANGE_BITS, BLOCK_BITS = 20, 16
+RANGE_BITS, BLOCK_BITS = 20, 10
 #: More shared lines than this are joined by a shuffle.
 SENT_TO_ALL = 500_000
 
