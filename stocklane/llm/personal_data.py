@@ -110,17 +110,30 @@ def context_patterns(documents: DataFrame, seeds: DataFrame, text: str = "text")
     pairs = words.where(F.size("words") > 2).select(
         F.explode(F.transform(F.sequence(F.lit(3), F.size("words")), lambda i: F.struct(F.concat_ws(" ", F.element_at("words", i - 2), F.element_at("words", i - 1)).alias("pattern"), F.element_at("words", i).alias("value")))).alias("p")
     )
-    edges = settled(pairs.select("p.pattern", "p.value").join(_sized(supported), "pattern").groupBy("pattern", "value").agg(F.count("*").alias("times")))
+    return settled(_good_patterns(pairs.select("p.pattern", "p.value").join(_sized(supported), "pattern")))
+
+
+def _good_patterns(pairs: DataFrame) -> DataFrame:
+    """``pattern``: those followed mostly by personal data. pairs: a pattern and the value after it, each time.
+
+    Values of a known form always score 1 and ordinary words 0, so both are only counted. What
+    remains is a graph of patterns and identifiers of unknown form, which pass scores on."""
     seed = F.col("value").rlike(r"^[^@]+@[a-z0-9-]+(\.[a-z0-9-]+)+$|^[0-9]+(\.[0-9]+){3}$|^[0-9]{13,19}$|^\+[0-9]")
-    unknown = F.col("value").rlike("^" + IDENTIFIER + "$")
-    scored = edges.select("pattern", "value", "times", seed.alias("seed"), unknown.alias("unknown"), F.when(seed, 1.0).otherwise(0.0).alias("score"))
+    unknown = ~seed & F.col("value").rlike("^" + IDENTIFIER + "$")
+    marked = pairs.select("pattern", seed.alias("seed"), F.when(unknown, F.col("value")).alias("value"))
+    edges = settled(marked.groupBy("pattern", "value").agg(F.count("*").alias("times"), F.count_if("seed").alias("seeds")))
+    counted = edges.groupBy("pattern").agg(F.sum("times").alias("total"), F.sum("seeds").alias("seeds"))
+
+    def judged(scored: DataFrame) -> DataFrame:
+        known = scored.groupBy("pattern").agg(F.sum(F.col("times") * F.col("score")).alias("known"))
+        share = (F.col("seeds") + F.coalesce("known", F.lit(0.0))) / (F.col("total") + DOUBT)
+        return counted.join(known, "pattern", "left").select("pattern", share.alias("good"))
+
+    scored = edges.where("value is not null").select("pattern", "value", "times", F.lit(0.0).alias("score"))
     for _ in range(TURNS):
-        patterns = scored.groupBy("pattern").agg((F.sum(F.col("times") * F.col("score")) / (F.sum("times") + DOUBT)).alias("good"))
-        # only identifiers pass a pattern's score on; ordinary words keep the score 0
-        linked = scored.where("unknown and not seed").join(patterns, "pattern").groupBy("value").agg(F.max("good").alias("best"))
-        scored = settled(scored.drop("best").join(linked, "value", "left").withColumn("score", F.coalesce(F.when(F.col("seed"), 1.0), F.col("best"), F.lit(0.0))).select("pattern", "value", "times", "seed", "unknown", "score"))
-    good = scored.groupBy("pattern").agg((F.sum(F.col("times") * F.col("score")) / (F.sum("times") + DOUBT)).alias("good")).where(F.col("good") >= GOOD)
-    return settled(good.select("pattern"))
+        best = scored.join(judged(scored), "pattern").groupBy("value").agg(F.max("good").alias("score"))
+        scored = settled(scored.drop("score").join(best, "value").select("pattern", "value", "times", "score"))
+    return judged(scored).where(F.col("good") >= GOOD).select("pattern")
 
 
 def _identifiers(text: Column, by_form: Column) -> Column:
