@@ -1,7 +1,7 @@
 """Finds the licence of each file: from its own notice, or from the nearest folder above.
 
-Lines that speak of licences, wherever they stand in a text, are compared with templates by the
-cosine of sparse TF-IDF vectors. All words count, those that no template holds too, so a notice of
+Notices, which are lines that speak of licences with the lines around them, wherever they stand in a
+text, are compared with templates by the cosine of sparse TF-IDF vectors. All words count, those that no template holds too, so a notice of
 a licence without a template is not taken for a relative's. The words' document frequencies are
 counted over all files. An SPDX identifier names its licence itself. The
 licence of a file that speaks for its folder (a licence file, a readme or an index) passes to files
@@ -10,6 +10,8 @@ without a notice of their own, unless a nearer folder has another.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,15 +23,18 @@ from pyspark.sql import types as T
 from stocklane.llm.columns import settled, with_text_columns
 from stocklane.llm.words import text_slices, word_hashes
 
-#: Notices as files carry them, by SPDX identifier.
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+#: Notices as files carry them, and titles of licence files, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
     "AGPL-3.0": (
         "Licensed under the GNU Affero General Public License, version 3",
-        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU Affero General Public License Version 3, 19 November 2007",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", "Licensed under the Simplified BSD License"),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD 3-Clause License"),
+    # both BSD licences begin alike, so that sentence alone names neither
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", "Licensed under the Simplified BSD License", BSD),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License", "may be used to endorse or promote products derived from this software without specific prior written permission", BSD),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-NC-ND-4.0": ("Licensed under CC BY-NC-ND 4.0", "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
@@ -39,19 +44,38 @@ TEMPLATES = {
     "GPL-2.0": (
         "Licensed under the GNU General Public License, version 2",
         "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+        "GNU General Public License Version 2, June 1991",
+    ),
+    "GPL-3.0": (
+        "Licensed under the GNU General Public License, version 3",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU General Public License Version 3, 29 June 2007",
     ),
-    "GPL-3.0": ("Licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
     "ISC": ("Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    "LGPL-2.1": (
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+    ),
+    "LGPL-3.0": (
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+    ),
     "MIT": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "MPL-2.0": ("Licensed under the Mozilla Public License, version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 }
-NOTICE = regex.compile(rb"[^\n]*\b(?:licen[cs]e[ds]?|spdx-license-identifier|permission is hereby granted|permission to use|redistribution and use)\b[^\n]*", regex.IGNORECASE)
+SPEAKS = regex.compile(rb"\b(?:licen[cs]e[ds]?|spdx-license-identifier|permission is hereby granted|permission to use|redistribution and use|endorse or promote)\b", regex.IGNORECASE)
+WORD = regex.compile(rb"[0-9A-Za-z\x80-\xff]")
+#: Lines of a wrapped notice before and after the one that speaks of a licence.
+BEFORE, AFTER = 1, 3
 SPDX = regex.compile(rb"spdx-license-identifier:\s*\(?([a-z0-9.-]+?)(?:-only|-or-later)?(?![a-z0-9.-])", regex.IGNORECASE)
 #: A notice must be this close to a template. Of longer lines, pieces of the template's length are compared.
 SIMILARITY = 0.5
 #: Words share so many counters of files, so that any vocabulary fits.
 COUNTERS = 1 << 18
+#: More licensed folders than this are joined by a shuffle.
+SENT_TO_ALL = 100_000
 #: Names of files that speak for their folder; the empty name is a folder's index.
 FOLDER_FILES = r"(?i)^(|index|readme|licen[cs]e|copying)([.].*)?$"
 
@@ -75,7 +99,7 @@ class Templates:
         self.lengths = np.sqrt((counts**2 * squares).sum(axis=1))
 
     def best(self, line: bytes) -> tuple[float, str | None]:
-        """The template closest to a piece of the line; of equals, the longest."""
+        """The template closest to a piece of the line; no name if equally close ones differ."""
         if stated := SPDX.search(line):
             return 1.0, stated[1].decode()
         words = word_hashes(pa.array([line.decode("utf-8", "replace")]))[0]
@@ -92,15 +116,32 @@ class Templates:
             # words that repeat make a piece longer than this, so no cosine is above its bound
             bounds = products / (self.lengths[k] * np.sqrt(sums[size:] - sums[:-size]))
             for first in np.argsort(-bounds).tolist():
-                if bounds[first] <= best[0] + 1e-9:
+                if bounds[first] < best[0] - 1e-9 or not bounds[first]:
                     break
                 _, where, times = np.unique(words[first : first + size], return_index=True, return_counts=True)
                 cosine = products[first] / (self.lengths[k] * np.sqrt((times**2 * squares[first + where]).sum()))
                 if cosine > best[0] + 1e-9:
                     best = float(cosine), name
+                elif cosine > best[0] - 1e-9:
+                    best = best[0], name if name == best[1] else None
+                    break
         return best
 
 
+def notices(text: bytes) -> Iterator[bytes]:
+    """Lines that speak of licences, each joined with its neighbours up to a line without words."""
+    if not SPEAKS.search(text):
+        return
+    lines = text.split(b"\n")
+    for k in [k for k, line in enumerate(lines) if SPEAKS.search(line)]:
+        first, last = k, k + 1
+        while first > max(k - BEFORE, 0) and WORD.search(lines[first - 1]):
+            first -= 1
+        while last < min(len(lines), k + 1 + AFTER) and WORD.search(lines[last]):
+            last += 1
+        yield b" ".join(lines[first:last])
+
+
 def _counter(words: np.ndarray) -> np.ndarray:
     return (words % np.uint64(COUNTERS)).astype(np.int64)
 
@@ -132,12 +173,12 @@ def own_licenses(files: DataFrame, text: str = "text", texts: dict[str, tuple[st
     shared = files.sparkSession.sparkContext.broadcast(Templates(texts, frequency, n))
 
     def run(found: pa.Array) -> list[pa.Array]:
-        maybe = pc.match_substring_regex(pc.fill_null(found, ""), "licen[cs]e|permission is hereby|permission to use|redistribution and use", ignore_case=True)
+        maybe = pc.match_substring_regex(pc.fill_null(found, ""), "licen[cs]e|permission is hereby|permission to use|redistribution and use|endorse or promote", ignore_case=True)
         names: list[str | None] = [None] * len(found)
         scores: list[float | None] = [None] * len(found)
         for k in np.flatnonzero(maybe.to_numpy(zero_copy_only=False)).tolist():
-            score, name = max((shared.value.best(m.group()) for m in NOTICE.finditer(found[k].as_buffer().to_pybytes())), key=lambda x: x[0], default=(0.0, None))
-            if score >= similarity:
+            score, name = max((shared.value.best(m) for m in notices(found[k].as_buffer().to_pybytes())), key=lambda x: (round(x[0], 6), x[1] is not None), default=(0.0, None))
+            if name and score >= similarity:
                 names[k], scores[k] = name, score
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
@@ -156,19 +197,22 @@ def inherit_licenses(found: DataFrame, key: str = "file_id", path: str = "path",
 
     ``found`` holds each file's own ``license`` and its ``similarity``. ``origin`` is ``notice``
     for a licence of the file's own, ``folder`` for one that it has from a folder (of several
-    there, the one most like its template), and null without any. A null path lies in no folder;
+    there, the one most like its template), and null without any. A path without ``/`` lies in the root
+    folder, which is above all others; a null path lies in no folder;
     a null or empty text has no notice; repeated rows are judged each on its own.
     """
     found = settled(found.select(F.col(key).alias("key"), F.col(path).alias("path"), "license", "similarity"))
-    folder = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)
-    found = found.withColumn("folder", F.when(F.col("path").contains("/"), folder))
+    found = found.withColumn("folder", F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1))
     speaks = F.regexp_extract("path", r"([^/]*)$", 1).rlike(folder_files)
     licensed = found.where(speaks & F.col("folder").isNotNull() & F.col("license").isNotNull())
-    licensed = licensed.groupBy("folder").agg(F.max(F.struct("similarity", "license")).alias("best")).select(F.col("folder").alias("above"), "best.license")
+    licensed = licensed.groupBy("folder").agg(F.max(F.struct("similarity", "license")).alias("best"))
+    licensed = settled(licensed.select(F.col("folder").alias("above"), "best.license"))
     # each folder looks for the nearest one above once, however many files it holds
     parts = F.split("folder", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, F.lit(1), n), "/").alias("above")))
+    above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, F.lit(1), n), "/").alias("above")))
     folders = found.where("license is null and folder is not null").select("folder").distinct().select("folder", F.explode(above).alias("a")).select("folder", "a.depth", "a.above")
+    # few folders have a licence, and the root of many files may be one of them
+    licensed = F.broadcast(licensed) if licensed.count() <= SENT_TO_ALL else licensed
     nearest = folders.join(licensed, "above").groupBy("folder").agg(F.max(F.struct("depth", "license")).alias("nearest")).select("folder", F.col("nearest.license").alias("inherited"))
     return found.join(nearest, "folder", "left").select(
         F.col("key").alias(key),

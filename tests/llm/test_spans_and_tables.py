@@ -3,6 +3,8 @@
 All credentials, cards, numbers and addresses below are made up for the tests.
 """
 
+import collections
+import itertools
 import random
 import re
 
@@ -150,3 +152,53 @@ def test_rare_pairs_are_found_in_a_larger_table(spark):
     rows[100:200] = 0.955 * a + np.sqrt(1 - 0.955**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
     vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")
     assert embedding_links(vectors).where("n_links = 1").count() >= 198
+
+
+def test_pattern_scores_equal_plain_python(spark):
+    """Made-up values after made-up patterns; identifiers pass scores between patterns."""
+    pick, values = random.Random(9), ["a@b.com", "10.0.0.1", "+4912345", "word", "other", "AB1234", "X99-871", "id00012", "q1w2e3r4"]
+    pairs = [(f"p {k}", pick.choice(values[: 3 + k % 7] + values[:3] * (k % 5))) for k in range(12) for _ in range(40)]
+    pairs += [("p 90", "AB1234")] * 200 + [("p 91", "AB1234"), *[("p 91", "a@b.com")] * 80]
+    times, seeds, unknown = collections.Counter(pairs), set(values[:3]), set(values[5:])
+    score = {v: float(v in seeds) for v in values}
+
+    def good():
+        sums = collections.defaultdict(lambda: [0.0, 2.0])
+        for (pattern, value), n in times.items():
+            sums[pattern][0] += n * score[value]
+            sums[pattern][1] += n
+        return {p: a / b for p, (a, b) in sums.items()}
+
+    for _ in range(personal_data.TURNS):
+        now = good()
+        for value in unknown:
+            score[value] = max((now[p] for p, v in times if v == value), default=0.0)
+    wanted = {p for p, g in good().items() if g >= personal_data.GOOD}
+    found = personal_data._good_patterns(spark.createDataFrame(pairs, "pattern string, value string"))
+    assert {r["pattern"] for r in found.collect()} == wanted and "p 90" in wanted and len(wanted) < 14
+
+
+def test_mined_rules_equal_brute_force(spark):
+    """All token sets of small made-up urls, and urls that share 40 parts, which have too many."""
+    pick = random.Random(12)
+    paths = [sorted(pick.sample("abcdef", pick.randint(1, 5))) for _ in range(120)]
+    labelled = [("x://h/" + "/".join(p), ("a" in p and "b" in p) or ("c" in p and pick.random() < 0.7)) for p in paths]
+    tokens = [{"host:h", *p} for p in paths]
+    sets = [set(c) for n in range(1, 7) for c in itertools.combinations(["host:h", *"abcdef"], n)]
+    rules = []
+    for one in sets:
+        labels = [bad for (_, bad), t in zip(labelled, tokens) if one <= t]
+        if sum(labels) >= 5 and sum(labels) / len(labels) >= 0.8:
+            rules.append(one)
+    asked = ["/".join(c) for n in range(1, 4) for c in itertools.combinations("abcdefg", n)]
+    pages = spark.createDataFrame([(k, f"x://h/{p}") for k, p in enumerate(asked)], "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, spark.createDataFrame(labelled, "url string, bad boolean")).collect()}
+    for k, path in enumerate(asked):
+        assert found[k] == ("block" if any(r <= {"host:h", *path.split("/")} for r in rules) else "allow")
+    assert len(set(found.values())) == 2
+
+    deep = "/".join(f"part{k}x" for k in range(40))
+    long = [(f"x://spam/{deep}/{k}", True) for k in range(20)] + [(f"x://ok/{deep}/{k}", False) for k in range(20)] + [("x://ok/y", False)] * 20
+    pages = spark.createDataFrame([(1, f"x://spam/{deep}"), (2, f"x://ok/{deep}"), (3, "x://other/part3x")], "page_id long, url string")
+    judged = judge_urls(pages, spark.createDataFrame(long, "url string, bad boolean")).collect()
+    assert {r["page_id"]: r["verdict"] for r in judged} == {1: "block", 2: "allow", 3: "allow"}

@@ -159,3 +159,24 @@ def test_related_licenses_are_told_apart(spark):
     files = spark.createDataFrame([(k, None, t) for k, t in enumerate([*notices, *plain])], "file_id long, path string, text string")
     found = {r["file_id"]: r["license"] for r in scan_licenses(files).collect()}
     assert [found[k] for k in range(len(notices))] == list(notices.values())
+
+
+def test_wrapped_notices_name_their_version(spark):
+    header = "  This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License\n * as published by the Free Software Foundation; either version {}\n * of the License, or (at your option) any later version.\n"
+    whole = {
+        header.format("", "2"): "GPL-2.0",
+        header.format("", "3"): "GPL-3.0",
+        header.format("Lesser ", "2.1"): "LGPL-2.1",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Everyone is permitted to copy": "GPL-3.0",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n": None,
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\nnames may be used to\nendorse or promote products derived from this software without\nspecific prior written permission.": "BSD-3-Clause",
+    }
+    files = spark.createDataFrame([(k, None, t) for k, t in enumerate(whole)], "file_id long, path string, text string")
+    found = {r["file_id"]: r["license"] for r in scan_licenses(files).collect()}
+    assert [found[k] for k in range(len(whole))] == list(whole.values())
+
+
+def test_a_licence_at_the_root_passes_to_all_folders(spark):
+    rows = [(1, "LICENSE", "Released under the MIT License"), (2, "main.py", ""), (3, "src/a.py", ""), (4, "/abs/b.py", ""), (5, None, "")]
+    found = {r["file_id"]: r["license"] for r in scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+    assert found == {1: "MIT", 2: "MIT", 3: "MIT", 4: "MIT", 5: None}
