@@ -32,6 +32,8 @@ CONTEXT = r"([\p{L}\p{N}]++)[^\p{L}\p{N}]{1,5}+([\p{L}\p{N}]++)[^\p{L}\p{N}]{1,5
 LEAST_SEEDS = 5
 #: More patterns than this are joined by a shuffle.
 SENT_TO_ALL = 500_000
+#: Longs in the bitmap that patterns are first looked up in.
+BITMAP_WORDS = 1 << 14
 TURNS = 3
 GOOD = 0.8
 #: Unscored values added to each pattern's, so that few occurrences prove little.
@@ -110,18 +112,36 @@ def context_patterns(documents: DataFrame, seeds: DataFrame, text: str = "text")
     pairs = words.where(F.size("words") > 2).select(
         F.explode(F.transform(F.sequence(F.lit(3), F.size("words")), lambda i: F.struct(F.concat_ws(" ", F.element_at("words", i - 2), F.element_at("words", i - 1)).alias("pattern"), F.element_at("words", i).alias("value")))).alias("p")
     )
-    return settled(_good_patterns(pairs.select("p.pattern", "p.value").join(_sized(supported), "pattern")))
+    return settled(_good_patterns(pairs.select("p.pattern", "p.value"), supported))
 
 
-def _good_patterns(pairs: DataFrame) -> DataFrame:
-    """``pattern``: those followed mostly by personal data. pairs: a pattern and the value after it, each time.
+def _listed(pattern: Column, patterns: DataFrame) -> Column:
+    """Whether a pattern may be one of ``patterns``, by a bitmap of a fixed size.
+
+    Most pairs of words thus go where they are read, before anything is joined or shuffled."""
+
+    def place(p: Column) -> tuple[Column, Column]:
+        h = F.xxhash64(p)
+        return F.pmod(F.shiftright(h, 6), F.lit(BITMAP_WORDS)).cast("int"), F.pmod(h, F.lit(64)).cast("int")
+
+    word, bit = place(F.col("pattern"))
+    placed = patterns.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    words = dict(placed.groupBy("word").agg(F.bit_or("bit")).collect())
+    bitmap = F.split(F.lit(",".join(str(words.get(w, 0)) for w in range(BITMAP_WORDS))), ",").cast("array<long>")
+    word, bit = place(pattern)
+    return F.getbit(F.get(bitmap, word), bit) == 1
+
+
+def _good_patterns(pairs: DataFrame, supported: DataFrame) -> DataFrame:
+    """The ``supported`` patterns that mostly personal data follows. pairs: all patterns and the values after them.
 
     Values of a known form always score 1 and ordinary words 0, so both are only counted. What
     remains is a graph of patterns and identifiers of unknown form, which pass scores on."""
     seed = F.col("value").rlike(r"^[^@]+@[a-z0-9-]+(\.[a-z0-9-]+)+$|^[0-9]+(\.[0-9]+){3}$|^[0-9]{13,19}$|^\+[0-9]")
     unknown = ~seed & F.col("value").rlike("^" + IDENTIFIER + "$")
-    marked = pairs.select("pattern", seed.alias("seed"), F.when(unknown, F.col("value")).alias("value"))
-    edges = settled(marked.groupBy("pattern", "value").agg(F.count("*").alias("times"), F.count_if("seed").alias("seeds")))
+    marked = pairs.where(_listed(F.col("pattern"), supported)).select("pattern", seed.alias("seed"), F.when(unknown, F.col("value")).alias("value"))
+    edges = marked.groupBy("pattern", "value").agg(F.count("*").alias("times"), F.count_if("seed").alias("seeds"))
+    edges = settled(edges.join(_sized(supported), "pattern"))
     counted = edges.groupBy("pattern").agg(F.sum("times").alias("total"), F.sum("seeds").alias("seeds"))
 
     def judged(scored: DataFrame) -> DataFrame:

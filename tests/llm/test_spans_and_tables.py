@@ -174,7 +174,8 @@ def test_pattern_scores_equal_plain_python(spark):
         for value in unknown:
             score[value] = max((now[p] for p, v in times if v == value), default=0.0)
     wanted = {p for p, g in good().items() if g >= personal_data.GOOD}
-    found = personal_data._good_patterns(spark.createDataFrame(pairs, "pattern string, value string"))
+    table = spark.createDataFrame(pairs + [("left out", "a@b.com")] * 99, "pattern string, value string")
+    found = personal_data._good_patterns(table, table.where("pattern != 'left out'").select("pattern").distinct())
     assert {r["pattern"] for r in found.collect()} == wanted and "p 90" in wanted and len(wanted) < 14
 
 
