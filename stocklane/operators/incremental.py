@@ -1,16 +1,10 @@
-"""Incremental maintenance of stored Parquet tables.
+"""Decisions of incremental loads: which rows are new, and whether their columns still fit.
 
 * ``high_water_filter``: rows loaded strictly after a table's mark; no mark selects all.
 * ``schema_changes`` / ``guard_schema``: refuse a batch whose columns were added, dropped or
   retyped (nullability and column order do not count).
-* ``upsert_by_key``: replace target rows whose key is in the batch, insert the rest, never
-  delete. Keys match null-safely, so a NULL key keeps one row.
-
-Plain Parquet has no MERGE and a path being read cannot be overwritten safely, so an upsert
-writes the merged rows to a staging folder below the session's checkpoint folder first and
-publishes them from there. On a partitioned table only the affected partitions are read and
-rewritten: those the batch writes to plus those holding an older version of a batch key, so
-a row whose partition value changed leaves nothing behind in its old partition.
+
+Tables are stored and merged by ``stocklane.operators.tables``.
 """
 
 from __future__ import annotations
@@ -18,15 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocklane.session import scratch_path
-from stocklane.sources.files import path_exists
-
-HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
-
 
 class SchemaChanged(ValueError):
     """A batch's columns differ from the stored table's."""
@@ -78,86 +67,10 @@ def guard_schema(target: T.StructType, batch: T.StructType, table: str = "table"
         raise SchemaChanged(f"{table}: added {added}, dropped {dropped}, retyped {retyped}")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+def matches_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether rows of two tables have the same key; NULL equals NULL."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
-
-
-def _partition_dir(table_path: str, column: str, value) -> str:
-    text = HIVE_NULL if value is None else (value.isoformat() if hasattr(value, "isoformat") else str(value))
-    return f"{table_path.rstrip('/')}/{column}={text}"
-
-
-def write_table(df: DataFrame, path: str, partition: str | None = None, dynamic: bool = False) -> None:
-    """Overwrite ``path``; a partitioned write is rebalanced on the partition column so AQE
-    packs small partitions into few files and splits a heavy partition across tasks."""
-    if partition is not None:
-        df = df.hint("rebalance", partition)
-    w = df.write.mode("overwrite")
-    if partition is not None:
-        w = w.partitionBy(partition)
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        else:
-            w = w.option("partitionOverwriteMode", "static")
-    w.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def replace_table(spark: SparkSession, df: DataFrame, path: str, partition: str | None = None) -> None:
-    """Rewrite a stored table in full. The rows are written to a staging folder first, so
-    ``df`` may read the table it replaces and a failure leaves the old table intact."""
-    staged = scratch_path(spark, "replace")
-    write_table(df, staged, partition)
-    write_table(spark.read.parquet(staged), path, partition)
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    partition: str | None = None,
-) -> None:
-    """Merge ``batch`` into the stored table at ``path`` by ``keys``.
-
-    Fails with ``SchemaChanged`` before touching the target if the batch's columns differ.
-    """
-    target = read_table(spark, path)
-    if target is None:
-        write_table(batch, path, partition)
-        return
-    guard_schema(target.schema, batch.schema, path)
-    batch_keys = batch.select(*keys)
-    if partition is None:
-        kept = target.join(batch_keys, _null_safe(target, batch_keys, keys), "left_anti")
-        replace_table(spark, kept.unionByName(batch), path)
-        return
-
-    moved = target.join(batch_keys, _null_safe(target, batch_keys, keys), "left_semi").select(partition)
-    affected = [r[0] for r in batch.select(partition).union(moved).distinct().collect()]
-    if not affected:
-        return
-    non_null = [v for v in affected if v is not None]
-    in_scope = F.col(partition).isin(*non_null) if non_null else F.lit(False)
-    if None in affected:
-        in_scope = in_scope | F.col(partition).isNull()
-    scoped = target.where(in_scope)
-    kept = scoped.join(batch_keys, _null_safe(scoped, batch_keys, keys), "left_anti")
-    merged = kept.unionByName(batch)
-
-    staged = scratch_path(spark, "upsert")
-    write_table(merged, staged, partition)
-    staged_df = spark.read.parquet(staged)
-    written = {r[0] for r in staged_df.select(partition).distinct().collect()}
-    write_table(staged_df, path, partition, dynamic=True)
-    data_cols = T.StructType([f for f in staged_df.schema.fields if f.name != partition])
-    for value in affected:
-        if value not in written:
-            spark.createDataFrame([], data_cols).write.mode("overwrite").parquet(_partition_dir(path, partition, value))

@@ -173,3 +173,21 @@ STAGING: dict[str, tuple[str, Callable[[DataFrame], DataFrame], tuple[str, ...]]
     "stg_shipments": ("shipments", stage_shipments, ("shipment_id",)),
     "stg_store_sales": ("store_sales", stage_store_sales, ("transaction_id",)),
 }
+
+_LINEAGE = ("ingested_at", "source_system")
+#: The published columns of each model, in order.
+COLUMNS: dict[str, tuple[str, ...]] = {
+    "stg_products": ("product_id", "product_name", "category", "brand", "unit_price", "supplier_id", *_LINEAGE),
+    "stg_suppliers": ("supplier_id", "supplier_name", "category", "country", *_LINEAGE),
+    "stg_warehouses": ("warehouse_id", "city", "state", *_LINEAGE),
+    "stg_store_locations": ("store_id", "store_name", "city", "state", "region", "store_open_date", *_LINEAGE),
+    "stg_inventory": ("product_id", "warehouse_id", "snapshot_date", "quantity_available", "reorder_threshold", *_LINEAGE),
+    "stg_shipments": (
+        "shipment_id", "product_id", "store_id", "warehouse_id", "carrier", "quantity_shipped",
+        "shipment_date", "expected_delivery_date", "actual_delivery_date", "delivery_delay_days", *_LINEAGE,
+    ),
+    "stg_store_sales": (
+        "transaction_id", "product_id", "store_id", "quantity_sold", "unit_price", "sale_amount",
+        "discount_pct", "transaction_timestamp", *_LINEAGE,
+    ),
+}

@@ -44,8 +44,8 @@ class DailyRunResult:
 
 def publish_reports(spark: SparkSession, wh: Warehouse, root: str) -> dict[str, str]:
     """Publish the four reports as views over the stored facts."""
-    f_sales, f_ship, f_inv = wh.model_view("fct_sales"), wh.model_view("fct_shipments"), wh.model_view("fct_inventory")
-    dim_p = wh.read("dim_products")
+    stored = wh.snapshot()
+    f_sales, f_ship, f_inv, dim_p = (stored[m] for m in ("fct_sales", "fct_shipments", "fct_inventory", "dim_products"))
     frames = {
         "analysis_regional_sales": reports.regional_sales(f_sales),
         "analysis_stockout_trends": reports.stockout_trends(f_inv),
@@ -55,12 +55,6 @@ def publish_reports(spark: SparkSession, wh: Warehouse, root: str) -> dict[str,
     return {name: materialize(spark, df, root, "analytics", name, as_view=True) for name, df in frames.items()}
 
 
-def stored_models(wh: Warehouse) -> dict[str, DataFrame]:
-    from stocklane.plans.warehouse import ALL_MODELS
-
-    return {m: wh.model_view(m) for m in ALL_MODELS}
-
-
 def daily_run(
     spark: SparkSession,
     sources: SourceLocations,
@@ -71,10 +65,10 @@ def daily_run(
 ) -> DailyRunResult:
     landing_report, statuses = ingest_all_sources(spark, sources, landing_root, load_time)
     raw = RawTables(spark, landing_root, landing=True)
-    counts = build_star_schema(spark, raw.__getitem__, warehouse_root)
+    counts = build_star_schema(spark, raw, warehouse_root)
     wh = Warehouse(spark, warehouse_root)
     publish_reports(spark, wh, warehouse_root)
-    rows = quality.quality_report(stored_models(wh)).collect()
+    rows = quality.quality_report(wh.snapshot()).collect()
     report = spark.createDataFrame(rows, quality.REPORT_SCHEMA)
     raise_on_failed(statuses)
     if raise_on_failure:

@@ -2,8 +2,8 @@
 (``{raw_dir}/{entity}.parquet``) and returns a lazy DataFrame.
 
 These are the entry points a data team schedules or queries ad hoc. Each builds the models it
-needs from the raw tables in one plan, so Catalyst prunes every unused column and pushes
-filters down to the Parquet scans. Reporting dates are explicit parameters.
+needs from the raw tables in one plan, so Spark leaves out models that no result needs. Raw columns are
+all read, as the choice between rows of one load compares them. Reporting dates are explicit parameters.
 """
 
 from __future__ import annotations
@@ -105,22 +105,28 @@ def shipment_delay_buckets(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Reports ----------------------------------------------------------------------------------
 
 
+def _published(name: str, report: DataFrame) -> DataFrame:
+    """The report, which the session can also query as the view ``analytics_{name}``."""
+    report.createOrReplaceTempView(f"analytics_{name}")
+    return report
+
+
 def analysis_regional_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.regional_sales(star(spark, raw_dir).fct_sales)
+    return _published("analysis_regional_sales", reports.regional_sales(star(spark, raw_dir).fct_sales))
 
 
 def analysis_stockout_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.stockout_trends(star(spark, raw_dir).fct_inventory)
+    return _published("analysis_stockout_trends", reports.stockout_trends(star(spark, raw_dir).fct_inventory))
 
 
 def analysis_supplier_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star(spark, raw_dir)
-    return reports.supplier_performance(s.fct_shipments, s.dim_products)
+    return _published("analysis_supplier_performance", reports.supplier_performance(s.fct_shipments, s.dim_products))
 
 
 def analysis_warehouse_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star(spark, raw_dir)
-    return reports.warehouse_efficiency(s.fct_inventory, s.fct_shipments)
+    return _published("analysis_warehouse_efficiency", reports.warehouse_efficiency(s.fct_inventory, s.fct_shipments))
 
 
 def critical_stock_now(spark: SparkSession, raw_dir: str) -> DataFrame:

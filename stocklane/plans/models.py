@@ -1,8 +1,7 @@
 """The model graph: raw tables → staging → dimensions → facts, as lazy DataFrames.
 
 ``StarSchema`` wires the pure model functions together over any mapping from entity name to
-raw DataFrame. Nothing is computed until an action runs; Catalyst prunes every model down to
-the columns the final query uses and pushes filters into the raw scans.
+raw DataFrame. Nothing is computed until an action runs, and then only the models that it needs.
 """
 
 from __future__ import annotations

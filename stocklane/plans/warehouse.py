@@ -1,18 +1,16 @@
-"""The stored star schema: build, refresh incrementally, rebuild in full, publish.
+"""The stored star schema: build, catch up with the landing zone, rebuild in full, publish.
 
-Tables live under ``{root}/staging/{model}`` and ``{root}/analytics/{model}`` as Parquet:
+Tables are kept by ``stocklane.operators.tables`` under ``staging/{model}`` and ``analytics/{model}``.
+Each run stages all its changes and publishes them in one release, so readers always see the 14 models
+of one build. In a run:
 
-* staging tables and facts are kept current by ``upsert_by_key`` with only the rows loaded
-  after their own high-water mark (``ingested_at``), so a daily run reads one day of raw data;
-* dimensions are rewritten in full from the stored staging tables;
-* large tables are partitioned by a date so an upsert rewrites only the days it touches
-  (sales by sale date, inventory by snapshot date, staged sales and shipments by a stored
-  ``_day`` partition that readers drop).
+* staging tables take the raw rows loaded after their own mark; where the landing ledger shows that a
+  unit was withdrawn or landed again, the keys of its old rows return to their latest remaining version;
+* dimensions are rewritten in full from staging;
+* facts are rebuilt for exactly the keys that changed in staging.
 
-A table's high-water mark is saved under ``{root}/marks/{model}`` only once an upsert has been
-published whole. After one that stopped midway, the next run merges the same rows again.
-
-A rerun with no new raw rows writes nothing, so every stored table stays unchanged.
+Large tables are partitioned by a date, so a run rewrites only the days it touches (``_day`` is such a
+date, which readers do not see). A run without changes publishes nothing.
 """
 
 from __future__ import annotations
@@ -25,17 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklane.operators import marts, staging
-from stocklane.operators.incremental import (
-    high_water_filter,
-    high_water_mark,
-    read_table,
-    replace_table,
-    upsert_by_key,
-)
+from stocklane.operators.incremental import high_water_filter, high_water_mark, matches_key
+from stocklane.operators.tables import Change, TableStore
 from stocklane.plans.models import StarSchema
-from stocklane.session import scratch_path
+from stocklane.session import drop_scratch, scratch_path
+from stocklane.sources.landing import raw_scan, rows_of
+from stocklane.sources.ledger import Ledger
+from stocklane.sources.raw import RawTables
 
-RawLookup = Callable[[str], DataFrame]
+RawLookup = Callable[[str], DataFrame] | RawTables
 
 
 @dataclass(frozen=True)
@@ -47,20 +43,23 @@ class StoredModel:
     partition: str | None = None
     partition_of: str | None = None  # derive the partition as the date of this column
 
+    @property
+    def path(self) -> str:
+        return f"{self.namespace}/{self.name}"
+
+    def placed(self, df: DataFrame) -> DataFrame:
+        """``df`` with the partition column that it is stored by."""
+        return df if self.partition_of is None else df.withColumn(self.partition, F.to_date(self.partition_of))
+
+
+def _staging(name: str, partition: str | None = None, partition_of: str | None = None) -> StoredModel:
+    return StoredModel(name, "staging", staging.STAGING[name][2], staging.COLUMNS[name], partition, partition_of)
 
-STAGING_TABLES = {
-    name: StoredModel(name, "staging", keys, ())
-    for name, (_, _, keys) in staging.STAGING.items()
-}
-STAGING_TABLES["stg_inventory"] = StoredModel(
-    "stg_inventory", "staging", staging.STAGING["stg_inventory"][2], (), "snapshot_date"
-)
-STAGING_TABLES["stg_store_sales"] = StoredModel(
-    "stg_store_sales", "staging", ("transaction_id",), (), "_day", "transaction_timestamp"
-)
-STAGING_TABLES["stg_shipments"] = StoredModel(
-    "stg_shipments", "staging", ("shipment_id",), (), "_day", "shipment_date"
-)
+
+STAGING_TABLES = {name: _staging(name) for name in staging.STAGING}
+STAGING_TABLES["stg_inventory"] = _staging("stg_inventory", "snapshot_date")
+STAGING_TABLES["stg_store_sales"] = _staging("stg_store_sales", "_day", "transaction_timestamp")
+STAGING_TABLES["stg_shipments"] = _staging("stg_shipments", "_day", "shipment_date")
 
 FACT_TABLES = {
     "fct_sales": StoredModel("fct_sales", "analytics", ("transaction_id",), tuple(marts.FCT_SALES_COLUMNS), "sale_date"),
@@ -75,29 +74,37 @@ FACT_TABLES = {
         "snapshot_date",
     ),
 }
+FACT_SOURCES = {"fct_sales": "stg_store_sales", "fct_shipments": "stg_shipments", "fct_inventory": "stg_inventory"}
 
 DIMENSION_TABLES = ["dim_products", "dim_suppliers", "dim_warehouses", "dim_stores"]
+#: The staging tables that each dimension is built from.
+DIMENSION_SOURCES = ("stg_products", "stg_suppliers", "stg_warehouses", "stg_store_locations")
 
 ALL_MODELS = list(STAGING_TABLES) + DIMENSION_TABLES + list(FACT_TABLES)
 
 
+def stored_path(model: str) -> str:
+    return f"{'staging' if model.startswith('stg_') else 'analytics'}/{model}"
+
+
+def published(model: str, df: DataFrame) -> DataFrame:
+    """A stored model with exactly its published columns, in order."""
+    spec = STAGING_TABLES.get(model) or FACT_TABLES.get(model)
+    return df.select(*spec.columns) if spec else df
+
+
 class Warehouse:
-    """Stored models under one root folder."""
+    """Readers' view of the stored models under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, model: str) -> str:
-        ns = "staging" if model.startswith("stg_") else "analytics"
-        return f"{self.root}/{ns}/{model}"
+        self.store = TableStore(spark, root)
+        self.root = self.store.root
 
     def stored(self, model: str) -> DataFrame | None:
-        """The stored table with hidden partition columns dropped (None if never built)."""
-        df = read_table(self.spark, self.path(model))
-        if df is None:
-            return None
-        return df.drop("_day")
+        """The stored table without hidden partition columns (None if never built)."""
+        df = self.store.read(stored_path(model))
+        return None if df is None else df.drop("_day")
 
     def read(self, model: str) -> DataFrame:
         df = self.stored(model)
@@ -106,119 +113,141 @@ class Warehouse:
         return df
 
     def model_view(self, model: str) -> DataFrame:
-        """The stored model with exactly its published columns, in order."""
-        df = self.read(model)
-        if model in FACT_TABLES:
-            return df.select(*FACT_TABLES[model].columns)
-        if model in STAGING_TABLES:
-            return df.select(*_staging_columns(model))
-        return df
-
-    def mark(self, model: str) -> dt.datetime | None:
-        """The latest load that the stored table holds whole, or None."""
-        return high_water_mark(read_table(self.spark, f"{self.root}/marks/{model}"), "ingested_at")
-
-    def save_mark(self, model: str, mark: dt.datetime | None) -> None:
-        if mark is not None:
-            saved = self.spark.createDataFrame([(mark,)], "ingested_at timestamp_ntz")
-            saved.coalesce(1).write.mode("append").parquet(f"{self.root}/marks/{model}")
-
-
-def _staging_columns(model: str) -> list[str]:
-    return [
-        *{
-            "stg_products": ["product_id", "product_name", "category", "brand", "unit_price", "supplier_id"],
-            "stg_suppliers": ["supplier_id", "supplier_name", "category", "country"],
-            "stg_warehouses": ["warehouse_id", "city", "state"],
-            "stg_store_locations": ["store_id", "store_name", "city", "state", "region", "store_open_date"],
-            "stg_inventory": ["product_id", "warehouse_id", "snapshot_date", "quantity_available", "reorder_threshold"],
-            "stg_shipments": [
-                "shipment_id", "product_id", "store_id", "warehouse_id", "carrier", "quantity_shipped",
-                "shipment_date", "expected_delivery_date", "actual_delivery_date", "delivery_delay_days",
-            ],
-            "stg_store_sales": [
-                "transaction_id", "product_id", "store_id", "quantity_sold", "unit_price", "sale_amount",
-                "discount_pct", "transaction_timestamp",
-            ],
-        }[model],
-        "ingested_at",
-        "source_system",
-    ]
-
-
-def _with_partition(df: DataFrame, spec: StoredModel) -> DataFrame:
-    if spec.partition_of is not None:
-        return df.withColumn(spec.partition, F.to_date(spec.partition_of))
-    return df
-
-
-def _store(wh: Warehouse, spec: StoredModel, batch: DataFrame) -> bool:
-    """Upsert a non-empty batch and save its mark; returns whether anything was written.
-
-    The batch is computed once, into the checkpoint folder."""
-    staged = scratch_path(wh.spark, "batch")
-    _with_partition(batch, spec).write.parquet(staged)
-    batch = wh.spark.read.parquet(staged)
-    mark = high_water_mark(batch, "ingested_at")
-    if mark is None:
-        return False
-    upsert_by_key(wh.spark, wh.path(spec.name), batch, spec.keys, spec.partition)
-    wh.save_mark(spec.name, mark)
-    return True
-
-
-def refresh_staging(wh: Warehouse, raw: RawLookup, models: list[str] | None = None) -> dict[str, bool]:
-    """Bring staging tables up to date with the raw rows loaded after each one's mark."""
-    out = {}
-    for name in models or list(STAGING_TABLES):
-        entity, fn, _ = staging.STAGING[name]
-        batch = fn(high_water_filter(raw(entity), wh.mark(name)))
-        out[name] = _store(wh, STAGING_TABLES[name], batch)
-    return out
-
-
-def rebuild_dimensions(wh: Warehouse) -> None:
-    """Rewrite the four dimensions in full from the stored staging tables."""
-    stg = {n: wh.model_view(n) for n in ("stg_products", "stg_suppliers", "stg_warehouses", "stg_store_locations")}
-    dims = {
-        "dim_products": marts.dim_products(stg["stg_products"], stg["stg_suppliers"]),
-        "dim_suppliers": marts.dim_suppliers(stg["stg_suppliers"]),
-        "dim_warehouses": marts.dim_warehouses(stg["stg_warehouses"]),
-        "dim_stores": marts.dim_stores(stg["stg_store_locations"]),
-    }
-    for name, df in dims.items():
-        replace_table(wh.spark, df, wh.path(name))
-
-
-def refresh_facts(wh: Warehouse, models: list[str] | None = None) -> dict[str, bool]:
-    """Upsert into each fact the staged rows loaded after the fact's own mark."""
-    dim_p, dim_s, dim_w = wh.read("dim_products"), wh.read("dim_stores"), wh.read("dim_warehouses")
-    build = {
-        "fct_sales": lambda s: marts.fct_sales(s, dim_p, dim_s),
-        "fct_shipments": lambda s: marts.fct_shipments(s, dim_p, dim_w),
-        "fct_inventory": lambda s: marts.fct_inventory(s, dim_p, dim_w),
-    }
-    source = {"fct_sales": "stg_store_sales", "fct_shipments": "stg_shipments", "fct_inventory": "stg_inventory"}
-    out = {}
-    for name in models or list(FACT_TABLES):
-        staged = high_water_filter(wh.model_view(source[name]), wh.mark(name), column="ingested_at")
-        out[name] = _store(wh, FACT_TABLES[name], build[name](staged))
-    return out
+        return published(model, self.read(model))
+
+    def snapshot(self) -> dict[str, DataFrame]:
+        """All stored models of one release, however long they are read."""
+        tables = self.store.tables()
+        return {m: published(m, self.store.rows(stored_path(m), tables[stored_path(m)])) for m in ALL_MODELS if stored_path(m) in tables}
+
+
+class Refresh:
+    """One run over stored models: rows staged on the way, and the release that ends it."""
+
+    def __init__(self, spark: SparkSession, raw: RawLookup, root: str):
+        self.spark, self.raw = spark, raw
+        self.change: Change = TableStore(spark, root).change()
+        #: Keys that changed in each staging table.
+        self.touched: dict[str, DataFrame] = {}
+        self._scratch: list[str] = []
+
+    def once(self, df: DataFrame) -> DataFrame:
+        """``df`` computed once, into the checkpoint folder, until the run ends."""
+        path = scratch_path(self.spark, "refresh")
+        self._scratch.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def end(self) -> None:
+        for path in self._scratch:
+            drop_scratch(self.spark, path)
+        self._scratch = []
+
+    def model(self, name: str) -> DataFrame:
+        df = self.change.read(stored_path(name))
+        if df is None:
+            raise FileNotFoundError(f"{name} has not been built under {self.change.store.root}")
+        return published(name, df)
+
+    def _since(self, entity: str, mark: dt.datetime | None) -> DataFrame:
+        """Raw rows loaded after ``mark``; of a landing zone, only later units are opened."""
+        if isinstance(self.raw, RawTables):
+            return self.raw.since(entity, mark)
+        return high_water_filter(self.raw(entity), mark)
+
+    def _undone(self, entity: str, applied: int) -> tuple[int, DataFrame | None]:
+        """The ledger's latest number, and rows of units withdrawn or replaced since ``applied``."""
+        if not isinstance(self.raw, RawTables) or not self.raw.landing:
+            return 0, None
+        ledger = Ledger(self.spark, self.raw.root, entity)
+        number = ledger.number()
+        if not applied or number == applied:
+            return number, None
+        now = ledger.latest().where(F.col("number") > applied).select("unit")
+        old = ledger.latest(until=applied).where("load is not null").join(now, "unit", "left_semi")
+        return number, None if old.isEmpty() else rows_of(self.spark, self.raw.root, entity, old)
+
+    def stage(self, name: str) -> bool:
+        """Bring one staging table up to date; returns whether anything changed."""
+        entity, transform, _ = staging.STAGING[name]
+        spec = STAGING_TABLES[name]
+        table = self.change.table(spec.path)
+        mark, applied = (table.loaded_until, table.applied) if table else (None, 0)
+        number, undone = self._undone(entity, applied)
+        new, gone = self._since(entity, mark), None
+        if undone is not None:
+            # keys of old rows are rebuilt from all rows that remain, together with the new ones
+            gone = self.once(transform(undone.unionByName(new, allowMissingColumns=True).select(*new.columns)).select(*spec.keys))
+            remaining = transform(raw_scan(self.spark, self.raw.root, entity))
+            batch = self.once(spec.placed(remaining.join(gone, matches_key(remaining, gone, spec.keys), "left_semi")))
+        else:
+            batch = self.once(spec.placed(transform(new)))
+        latest = high_water_mark(batch, "ingested_at")
+        if table is not None and latest is None and gone is None:
+            return False
+        self.change.upsert(spec.path, batch, spec.keys, spec.partition, gone, latest, number)
+        keys = batch.select(*spec.keys)
+        self.touched[name] = keys if gone is None else keys.unionByName(gone).distinct()
+        return True
+
+    def dimensions(self) -> None:
+        """Rewrite the four dimensions in full from staging."""
+        stg = {n: self.model(n) for n in DIMENSION_SOURCES}
+        dims = {
+            "dim_products": marts.dim_products(stg["stg_products"], stg["stg_suppliers"]),
+            "dim_suppliers": marts.dim_suppliers(stg["stg_suppliers"]),
+            "dim_warehouses": marts.dim_warehouses(stg["stg_warehouses"]),
+            "dim_stores": marts.dim_stores(stg["stg_store_locations"]),
+        }
+        for name, df in dims.items():
+            self.change.replace(stored_path(name), df)
+
+    def _fact(self, name: str, staged: DataFrame) -> DataFrame:
+        products = self.model("dim_products")
+        if name == "fct_sales":
+            return marts.fct_sales(staged, products, self.model("dim_stores"))
+        build = marts.fct_shipments if name == "fct_shipments" else marts.fct_inventory
+        return build(staged, products, self.model("dim_warehouses"))
+
+    def fact(self, name: str) -> None:
+        """Rebuild the fact's rows whose keys changed in staging, or all if it was never built."""
+        spec, source = FACT_TABLES[name], FACT_SOURCES[name]
+        staged = self.model(source)
+        if self.change.table(spec.path) is None:
+            self.change.replace(spec.path, spec.placed(self._fact(name, staged)), spec.partition)
+        elif source in self.touched:
+            keys = self.touched[source]
+            changed = staged.join(keys, matches_key(staged, keys, spec.keys), "left_semi")
+            self.change.upsert(spec.path, self.once(spec.placed(self._fact(name, changed))), spec.keys, spec.partition, keys)
+
+
+def refresh(spark: SparkSession, raw: RawLookup, root: str, staging_models: list[str] | None = None, facts: list[str] | None = None) -> dict[str, bool]:
+    """Bring stored models up to date in one release; returns which staging tables changed.
+
+    All models by default; otherwise the named ones, with the dimensions if their sources are stored."""
+    run = Refresh(spark, raw, root)
+    try:
+        changed = {name: run.stage(name) for name in (list(STAGING_TABLES) if staging_models is None else staging_models)}
+        sources = [run.change.table(stored_path(n)) for n in DIMENSION_SOURCES]
+        if all(sources) and (any(changed.get(n) for n in DIMENSION_SOURCES) or run.change.table(stored_path("dim_products")) is None):
+            run.dimensions()
+        for name in list(FACT_TABLES) if facts is None else facts:
+            run.fact(name)
+        run.change.publish()
+    finally:
+        run.end()
+    return changed
 
 
 def build_star_schema(spark: SparkSession, raw: RawLookup, root: str) -> DataFrame:
     """Build or refresh the 14 stored models in dependency order; returns ``model``, ``rows``
     read back from storage."""
-    wh = Warehouse(spark, root)
-    changed = refresh_staging(wh, raw)
-    if any(changed.values()) or any(wh.stored(d) is None for d in DIMENSION_TABLES):
-        rebuild_dimensions(wh)
-    refresh_facts(wh)
-    return model_counts(wh)
+    refresh(spark, raw, root)
+    return model_counts(Warehouse(spark, root))
 
 
 def model_counts(wh: Warehouse) -> DataFrame:
-    parts = [wh.read(m).select(F.lit(m).alias("model")).groupBy("model").count() for m in ALL_MODELS]
+    parts = [df.select(F.lit(m).alias("model")).groupBy("model").count() for m, df in wh.snapshot().items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -227,34 +256,42 @@ def model_counts(wh: Warehouse) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, raw: RawLookup, root: str) -> None:
-    """Rebuild every staging table, dimension and fact from all raw rows, so fact
-    attributes follow the current dimensions. Each table is replaced only once its new
-    version has been written in full."""
-    wh = Warehouse(spark, root)
-    s = StarSchema(raw)
+    """Rebuild every staging table, dimension and fact from all raw rows, so fact attributes
+    follow the current dimensions. Readers keep the old 14 tables until all new ones are
+    written; a run that stops before that changes nothing for them."""
+    run = Refresh(spark, raw, root)
+    models = StarSchema(raw)
     for name, spec in STAGING_TABLES.items():
-        replace_table(spark, _with_partition(s.model(name), spec), wh.path(name), spec.partition)
-        wh.save_mark(name, high_water_mark(wh.stored(name), "ingested_at"))
-    rebuild_dimensions(wh)
-    dim_p, dim_s, dim_w = wh.read("dim_products"), wh.read("dim_stores"), wh.read("dim_warehouses")
-    facts = {
-        "fct_sales": marts.fct_sales(wh.model_view("stg_store_sales"), dim_p, dim_s),
-        "fct_shipments": marts.fct_shipments(wh.model_view("stg_shipments"), dim_p, dim_w),
-        "fct_inventory": marts.fct_inventory(wh.model_view("stg_inventory"), dim_p, dim_w),
-    }
-    for name, df in facts.items():
-        spec = FACT_TABLES[name]
-        replace_table(spark, _with_partition(df, spec), wh.path(name), spec.partition)
-        wh.save_mark(name, high_water_mark(wh.stored(name), "ingested_at"))
+        number, _ = run._undone(staging.STAGING[name][0], 0)
+        run.change.replace(spec.path, spec.placed(models.model(name)), spec.partition, applied=number)
+        run.change.set_mark(spec.path, high_water_mark(run.model(name), "ingested_at"))
+    run.dimensions()
+    for name, spec in FACT_TABLES.items():
+        run.change.replace(spec.path, spec.placed(run._fact(name, run.model(FACT_SOURCES[name]))), spec.partition)
+    run.change.publish()
+
+
+def withdraw_unit(spark: SparkSession, landing_root: str, root: str, entity: str, unit: str) -> None:
+    """Take back a landed unit: its rows leave the landing zone and the stored tables, and keys that
+    it had restated return to their latest remaining version.
+
+    The unit is pending again for the next landing run. Withdrawing an unknown unit changes nothing;
+    withdrawing one again only finishes what a stopped run left."""
+    Ledger(spark, landing_root, entity).withdraw(unit)
+    tables = TableStore(spark, root).tables()
+    models = [m for m, (e, _, _) in staging.STAGING.items() if e == entity and stored_path(m) in tables]
+    facts = [f for f, source in FACT_SOURCES.items() if source in models and stored_path(f) in tables]
+    refresh(spark, RawTables(spark, landing_root, landing=True), root, models, facts)
 
 
 def materialize(spark: SparkSession, df: DataFrame, root: str, namespace: str, name: str, as_view: bool = False) -> str:
-    """Publish a model as a fully rebuilt stored table ``{root}/{namespace}/{name}``, or as a
-    session view named ``{namespace}_{name}``. Returns the path or view name."""
+    """Publish a model as a fully rebuilt stored table ``{namespace}/{name}``, or as a session
+    view named ``{namespace}_{name}``. Returns the table's or view's name."""
     if as_view:
         view = f"{namespace}_{name}"
         df.createOrReplaceTempView(view)
         return view
-    path = f"{root.rstrip('/')}/{namespace}/{name}"
-    replace_table(spark, df, path)
-    return path
+    change = TableStore(spark, root).change()
+    change.replace(f"{namespace}/{name}", df)
+    change.publish()
+    return f"{namespace}/{name}"

@@ -37,19 +37,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-#: Folders that this process named and may remove again.
+#: Files and folders that this process named, and may remove again.
 _OWN: set[str] = set()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder path below the checkpoint root, unique to this call."""
-    path = f"{checkpoint_root(spark)}/stocklane-{name}-{uuid.uuid4().hex[:12]}"
+def own_path(path: str) -> str:
+    """``path``, remembered as one that this process is about to make."""
     _OWN.add(path)
     return path
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder path below the checkpoint root, unique to this call."""
+    return own_path(f"{checkpoint_root(spark)}/stocklane-{name}-{uuid.uuid4().hex[:12]}")
+
+
 def drop_scratch(spark: SparkSession, path: str) -> None:
-    """Remove a folder that ``scratch_path`` named in this process; any other raises."""
+    """Remove what this process made under a path that it named; any other path raises."""
     _OWN.remove(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    fs, found = file_system(spark, path)
+    fs.delete(found, True)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as its object."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found

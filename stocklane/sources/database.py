@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocklane.entities import STORE_SALES
-from stocklane.sources.catalog import SALES_TABLE_PATTERN
-from stocklane.sources.landing import add_lineage, write_landing
+from stocklane.sources.landing import SourceUnit, add_lineage, write_landing
 from stocklane.sources.raw import with_schema
 
 
@@ -32,6 +31,10 @@ class TableReader:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         raise NotImplementedError
 
+    def catalog(self, spark: SparkSession) -> DataFrame:
+        """The tables that the database has now: ``system``, ``container``, ``object_name``."""
+        raise NotImplementedError
+
     def read_many(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
         """Several whole tables as one DataFrame with ``_unit`` = table name."""
         parts = [
@@ -59,6 +62,10 @@ class JdbcTableReader(TableReader):
     num_partitions: int = 16
     predicates: Sequence[str] | None = None
     fetch_size: int = 10_000
+    catalog_query: str | None = None
+
+    def catalog(self, spark: SparkSession) -> DataFrame:
+        return jdbc_catalog(spark, self.url, self.properties, self.catalog_query)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         props = {"fetchsize": str(self.fetch_size), **self.properties}
@@ -119,12 +126,6 @@ def stringify_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def is_sales_table_name(name: str) -> bool:
-    import re
-
-    return re.match(SALES_TABLE_PATTERN, name) is not None
-
-
 @dataclass
 class TableOutcome:
     table: str
@@ -157,8 +158,8 @@ def land_sales_table(
                 on_attempt(table, attempt)
             src = stringify_columns(reader.read(spark, table))
             rows = add_lineage(with_schema(src, STORE_SALES.source_schema), load_time, STORE_SALES.name)
-            write_landing(rows.withColumn("_unit", F.lit(table)), landing_root, STORE_SALES.name)
-            return TableOutcome(table, "landed")
+            counts = write_landing(rows.withColumn("_unit", F.lit(table)), landing_root, STORE_SALES.name, [SourceUnit(table)], load_time)
+            return TableOutcome(table, "landed", counts[table])
         except Exception as e:  # a failed read or write is retried on a fresh read
             last = e
     return TableOutcome(table, "failed", error=str(last))
@@ -186,8 +187,8 @@ def land_sales_tables(
         return outcomes
     try:
         rows = add_lineage(reader.read_many(spark, pending), load_time, STORE_SALES.name)
-        write_landing(rows, landing_root, STORE_SALES.name)
-        return outcomes + [TableOutcome(t, "landed") for t in pending]
+        counts = write_landing(rows, landing_root, STORE_SALES.name, [SourceUnit(t) for t in pending], load_time)
+        return outcomes + [TableOutcome(t, "landed", counts[t]) for t in pending]
     except Exception:  # fall back to one table at a time, with retries
         pass
     for t in pending:

@@ -16,6 +16,7 @@ field reads as NULL; other text is kept exactly.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import sys
 from collections.abc import Iterator
@@ -28,51 +29,41 @@ from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
-from stocklane.entities import EntitySpec
+from stocklane.session import file_system
 
 # The header reader runs in Python workers; ship this module's functions by value so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp, file_name string"
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p
+LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ntz, file_name string"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as the fully qualified URI Spark reports for files below it."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = file_system(spark, path)
     return str(fs.makeQualified(p).toString()).rstrip("/")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty files anywhere below ``folder``: full ``path``, ``size_bytes``,
-    ``modified_at``, ``file_name``. A missing folder gives no rows."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            "path",
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-    )
-    return listing.where(F.col("size_bytes") > 0).withColumn(
-        "file_name", F.element_at(F.split("path", "/"), -1)
-    )
+    ``modified_at`` (UTC), ``file_name``. A missing folder gives no rows.
+
+    The file system lists them, as Spark's own listing leaves out names that begin with _ or a dot."""
+    fs, root = file_system(spark, folder)
+    found = []
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            if status.getLen() > 0:
+                changed = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=status.getModificationTime())
+                found.append((status.getPath().toString(), status.getLen(), changed, status.getPath().getName()))
+    return spark.createDataFrame(found, LISTING_SCHEMA)
 
 
 def list_source_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -180,7 +171,11 @@ def read_csv_files(spark: SparkSession, files: DataFrame, schema: T.StructType)
 def json_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per document: ``path``, ``file_name`` and ``records``, an array of maps from
     key to value text. A lone object becomes a one-element array."""
-    text = spark.read.text(paths, wholetext=True)
+    return parsed_documents(spark.read.text(paths, wholetext=True))
+
+
+def parsed_documents(text: DataFrame) -> DataFrame:
+    """``json_documents`` of texts read whole, from a batch or a stream: ``value`` and file metadata."""
     doc = F.trim(F.col("value"))
     arr = F.when(doc.startswith("["), doc).otherwise(F.concat(F.lit("["), doc, F.lit("]")))
     records = F.transform(
@@ -212,7 +207,3 @@ def read_json_documents(spark: SparkSession, paths: list[str], schema: T.StructT
     if not paths:
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("source_file", T.StringType())]))
     return read_json_records(json_documents(spark, paths), schema)
-
-
-def entity_read_schema(spec: EntitySpec) -> T.StructType:
-    return spec.source_schema

@@ -5,7 +5,7 @@ name; a load-once entity is skipped entirely once anything landed), applies the
 per file, reads the passing files bound by column name, stamps lineage and writes them with
 ``write_landing``. It returns a per-unit report: ``entity``, ``unit``, ``status`` ('landed',
 'skipped', 'rejected' or 'failed'), ``missing`` (required columns a rejected file lacks,
-lower-case, sorted) and ``rows_landed``.
+lower-case, sorted), ``rows_landed`` and the ``error`` of a failed or unreadable one.
 
 The driver only handles unit names and headers; rows move from source files to landing
 files on executors. The report is materialized when the job ends, so it describes that run
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from stocklane.entities import ENTITIES, STORE_LOCATIONS, STORE_SALES
 from stocklane.sources import files as filesrc
-from stocklane.sources.catalog import missing_columns
+from stocklane.sources.catalog import discover_sales_tables, missing_columns
 from stocklane.sources.database import IngestionFailed, TableReader, land_sales_tables
-from stocklane.sources.landing import add_lineage, after_landed, landed_units, read_landing, write_landing
+from stocklane.sources.landing import SourceUnit, add_lineage, after_landed, write_landing
+from stocklane.sources.ledger import Ledger
 from stocklane.sources.raw import with_schema
 
-REPORT_SCHEMA = "entity string, unit string, status string, missing array<string>, rows_landed bigint"
+REPORT_SCHEMA = "entity string, unit string, status string, missing array<string>, rows_landed bigint, error string"
 
 
 @dataclass
@@ -41,21 +42,10 @@ class UnitStatus:
     error: str | None = None
 
 
-def _landed(spark: SparkSession, landing_root: str, entity: str) -> set[str]:
-    return {r["unit"] for r in landed_units(spark, landing_root, entity).collect()}
-
-
-def _rows_per_unit(spark: SparkSession, landing_root: str, entity: str, units: Sequence[str]) -> dict[str, int]:
-    if not units:
-        return {}
-    counts = (
-        read_landing(spark, landing_root, entity)
-        .where(F.col("_unit").isin(*units))
-        .groupBy("_unit")
-        .count()
-        .collect()
-    )
-    return {r["_unit"]: r["count"] for r in counts}
+def _landed(spark: SparkSession, landing_root: str, entity: str) -> dict[str, tuple]:
+    """Landed units with the size and time of change of their sources."""
+    rows = Ledger(spark, landing_root, entity).units().select("unit", "size_bytes", "modified_at").collect()
+    return {r["unit"]: (r["size_bytes"], r["modified_at"]) for r in rows}
 
 
 def _strip_extension(name: str, extension: str) -> str:
@@ -63,27 +53,40 @@ def _strip_extension(name: str, extension: str) -> str:
 
 
 def ingest_file_entity(
-    spark: SparkSession, source_root: str, landing_root: str, entity: str, load_time: dt.datetime
+    spark: SparkSession, source_root: str, landing_root: str, entity: str, load_time: dt.datetime, corrected: bool = False
 ) -> list[UnitStatus]:
-    """Land the new CSV or JSON files of ``entity`` from ``{source_root}/{entity}``."""
+    """Land the new CSV or JSON files of ``entity`` from ``{source_root}/{entity}``.
+
+    With ``corrected``, a daily file whose size or time of change differs from the landed one's lands
+    again in place of its old rows; if it is rejected, those stay."""
     spec = ENTITIES[entity]
     listing = filesrc.list_files(spark, f"{source_root.rstrip('/')}/{entity}")
     listing = listing.where(F.col("file_name").endswith(spec.extension))
-    found = [(r["path"], r["file_name"]) for r in listing.select("path", "file_name").collect()]
-    units = {p: _strip_extension(n, spec.extension) for p, n in found}
-
+    found = {
+        r["path"]: SourceUnit(_strip_extension(r["file_name"], spec.extension), r["size_bytes"], r["modified_at"])
+        for r in listing.collect()
+    }
     landed = _landed(spark, landing_root, entity)
     blocked = spec.load_once and bool(landed)
-    report = [UnitStatus(entity, u, "skipped", []) for p, u in units.items() if blocked or u in landed]
-    pending = [p for p, u in units.items() if not blocked and u not in landed]
+
+    def done(unit: SourceUnit) -> bool:
+        if blocked or unit.name not in landed:
+            return blocked
+        return not corrected or landed[unit.name] == (unit.size_bytes, unit.modified_at)
+
+    report = [UnitStatus(entity, u.name, "skipped", []) for u in found.values() if done(u)]
+    pending = {p: u for p, u in found.items() if not done(u)}
+    # Spark reads no file whose name begins like those of unfinished writes
+    for path in [p for p, u in pending.items() if u.name.startswith(("_", "."))]:
+        report.append(UnitStatus(entity, pending.pop(path).name, "rejected", [], error="names that begin with _ or . cannot be read"))
     if not pending:
         return report
 
-    pending_df = spark.createDataFrame([(p,) for p in pending], "path string")
     if spec.source_format == "csv":
-        gated = filesrc.csv_headers(pending_df)
+        gated = filesrc.csv_headers(spark.createDataFrame([(p,) for p in pending], "path string"))
     else:
-        docs = filesrc.json_documents(spark, pending)
+        # parsed once, for the gate and for the rows
+        docs = filesrc.json_documents(spark, list(pending)).persist()
         gated = docs.select("path", filesrc.json_keys(F.col("records")).alias("columns"))
     decided = gated.select(
         "path", "columns", missing_columns(F.lit(entity), F.col("columns")).alias("missing")
@@ -93,24 +96,29 @@ def ingest_file_entity(
     passing = [r for r in decided if r["missing"] is not None and not r["missing"]]
     for r in decided:
         if r["missing"] is None:
-            report.append(UnitStatus(entity, units[r["path"]], "rejected", [], error="the file cannot be parsed"))
+            report.append(UnitStatus(entity, pending[r["path"]].name, "rejected", [], error="the file cannot be parsed"))
         elif r["missing"]:
-            report.append(UnitStatus(entity, units[r["path"]], "rejected", list(r["missing"])))
+            report.append(UnitStatus(entity, pending[r["path"]].name, "rejected", list(r["missing"])))
     if passing:
         if spec.source_format == "csv":
             heads = spark.createDataFrame([(r["path"], list(r["columns"])) for r in passing], "path string, columns array<string>")
             rows = filesrc.read_csv_files(spark, heads, spec.source_schema)
         else:
-            rows = filesrc.read_json_documents(spark, [r["path"] for r in passing], spec.source_schema)
-        unit_col = F.regexp_replace("source_file", "\\" + spec.extension + "$", "")
-        out = add_lineage(rows.withColumn("_unit", unit_col).drop("source_file"), load_time, entity)
-        write_landing(out, landing_root, entity)
-        landed_now = [units[r["path"]] for r in passing]
-        counts = _rows_per_unit(spark, landing_root, entity, landed_now)
-        report += [UnitStatus(entity, u, "landed", [], counts.get(u, 0)) for u in landed_now]
+            rows = filesrc.read_json_records(docs.where(F.col("path").isin(*[r["path"] for r in passing])), spec.source_schema)
+        units = [pending[r["path"]] for r in passing]
+        counts = write_landing(stamped(rows, load_time, entity), landing_root, entity, units, load_time)
+        report += [UnitStatus(entity, u.name, "landed", [], counts[u.name]) for u in units]
+    if spec.source_format != "csv":
+        docs.unpersist()
     return report
 
 
+def stamped(rows: DataFrame, load_time: dt.datetime, entity: str) -> DataFrame:
+    """Rows with lineage; the unit is the name of their ``source_file`` without its extension."""
+    unit = F.regexp_replace("source_file", "\\" + ENTITIES[entity].extension + "$", "")
+    return add_lineage(rows.withColumn("_unit", unit).drop("source_file"), load_time, entity)
+
+
 def read_worksheet_export(spark: SparkSession, path: str) -> DataFrame:
     """A worksheet exported as CSV: the header row names the columns, every value is
     text, and a blank cell is NULL."""
@@ -137,9 +145,13 @@ def ingest_worksheet(
     if not filesrc.path_exists(spark, export_path):
         return []
     rows = add_lineage(read_worksheet_export(spark, export_path), load_time, entity).withColumn("_unit", F.lit(sheet))
-    write_landing(rows, landing_root, entity)
-    n = _rows_per_unit(spark, landing_root, entity, [sheet]).get(sheet, 0)
-    return [UnitStatus(entity, sheet, "landed", [], n)]
+    counts = write_landing(rows, landing_root, entity, [SourceUnit(sheet)], load_time)
+    return [UnitStatus(entity, sheet, "landed", [], counts[sheet])]
+
+
+def sales_tables(spark: SparkSession, reader: TableReader) -> list[str]:
+    """The daily sales tables that the database has now, in name order."""
+    return [r["table_name"] for r in discover_sales_tables(reader.catalog(spark)).collect()]
 
 
 def ingest_sales(
@@ -152,15 +164,13 @@ def ingest_sales(
     """Land every daily sales table in ``tables`` not yet landed."""
     entity = STORE_SALES.name
     landed = _landed(spark, landing_root, entity)
-    outcomes = land_sales_tables(spark, reader, list(tables), landing_root, load_time, landed)
-    new = [o.table for o in outcomes if o.status == "landed"]
-    counts = _rows_per_unit(spark, landing_root, entity, new)
-    return [UnitStatus(entity, o.table, o.status, [], counts.get(o.table, 0), o.error) for o in outcomes]
+    outcomes = land_sales_tables(spark, reader, list(tables), landing_root, load_time, set(landed))
+    return [UnitStatus(entity, o.table, o.status, [], o.rows, o.error) for o in outcomes]
 
 
 def report_frame(spark: SparkSession, statuses: Sequence[UnitStatus]) -> DataFrame:
     return spark.createDataFrame(
-        [(s.entity, s.unit, s.status, list(s.missing), int(s.rows_landed)) for s in statuses], REPORT_SCHEMA
+        [(s.entity, s.unit, s.status, list(s.missing), int(s.rows_landed), s.error) for s in statuses], REPORT_SCHEMA
     )
 
 
@@ -172,12 +182,13 @@ def raise_on_failed(statuses: Sequence[UnitStatus]) -> None:
 
 @dataclass
 class SourceLocations:
-    """Where the daily landing job finds its sources."""
+    """Where the daily landing job finds its sources. It names no units: files are listed and daily
+    sales tables discovered in each run. ``corrected``: land files again that changed under their name."""
 
     file_root: str
     worksheet_export: str
     sales_reader: TableReader
-    sales_tables: Sequence[str]
+    corrected: bool = False
 
 
 def ingest_all_sources(
@@ -191,13 +202,13 @@ def ingest_all_sources(
     load_time = after_landed(spark, landing_root, load_time)
     statuses: list[UnitStatus] = []
     jobs = [
-        ("products", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "products", load_time)),
-        ("suppliers", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "suppliers", load_time)),
-        ("warehouses", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "warehouses", load_time)),
+        ("products", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "products", load_time, sources.corrected)),
+        ("suppliers", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "suppliers", load_time, sources.corrected)),
+        ("warehouses", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "warehouses", load_time, sources.corrected)),
         ("store_locations", lambda: ingest_worksheet(spark, sources.worksheet_export, landing_root, load_time)),
-        ("inventory", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "inventory", load_time)),
-        ("shipments", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "shipments", load_time)),
-        ("store_sales", lambda: ingest_sales(spark, sources.sales_reader, sources.sales_tables, landing_root, load_time)),
+        ("inventory", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "inventory", load_time, sources.corrected)),
+        ("shipments", lambda: ingest_file_entity(spark, sources.file_root, landing_root, "shipments", load_time, sources.corrected)),
+        ("store_sales", lambda: ingest_sales(spark, sources.sales_reader, sales_tables(spark, sources.sales_reader), landing_root, load_time)),
     ]
     for entity, job in jobs:
         try:

@@ -4,7 +4,7 @@ Two layouts are supported:
 
 * an exported raw table per entity, ``{root}/{entity}.parquet`` (a file or a folder);
 * the landing zone written by ``stocklane.sources.landing``:
-  ``{root}/{entity}/ingested_at=YYYY-MM-DD/_unit=…/part-*.parquet``.
+  ``{root}/{entity}/load=…/ingested_at=YYYY-MM-DD/_unit=…/part-*.parquet``.
 
 Both are read with the entity's declared schema, so a column missing from some files reads as
 NULL and column order is fixed; filters on ``_ingested_at`` and ``_unit`` prune the landing
@@ -13,11 +13,14 @@ zone's partition folders.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocklane.entities import ENTITIES, SOURCE_CATALOG_SCHEMA
+from stocklane.operators.incremental import high_water_filter
 
 
 def read_raw_export(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -39,7 +42,7 @@ class RawTables:
     """Lazy access to the seven raw tables under one root.
 
     ``RawTables(spark, root)`` reads exported tables; ``RawTables(spark, root, landing=True)``
-    reads a landing zone. Each attribute access builds a fresh lazy scan.
+    reads a landing zone. Each access or call builds a fresh lazy scan.
     """
 
     def __init__(self, spark: SparkSession, root: str, landing: bool = False):
@@ -54,6 +57,16 @@ class RawTables:
             return raw_scan(self.spark, self.root, entity)
         return read_raw_export(self.spark, self.root, entity)
 
+    __call__ = __getitem__
+
+    def since(self, entity: str, mark: dt.datetime | None) -> DataFrame:
+        """Rows loaded after ``mark``, or all; of a landing zone, only later units are opened."""
+        if self.landing:
+            from stocklane.sources.landing import raw_scan
+
+            return raw_scan(self.spark, self.root, entity, mark)
+        return high_water_filter(self[entity], mark)
+
 
 def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind ``df`` to ``schema`` by name: cast present columns, add absent ones as NULL,

@@ -1,53 +1,233 @@
-"""Runs that are repeated or stop midway lose no landed row. All rows are made up."""
+"""Runs that are repeated or stop midway lose no landed row, and never show half a result. All rows are made up."""
 
 import datetime as dt
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocklane.entities import ENTITIES
+from stocklane.operators import tables
+from stocklane.operators.incremental import SchemaChanged
 from stocklane.plans import warehouse
-from stocklane.sources.files import _arrow_uri
+from stocklane.sources.files import _arrow_uri, list_source_files
 from stocklane.sources.ingest import ingest_file_entity
-from stocklane.sources.landing import after_landed, write_landing
+from stocklane.sources.landing import after_landed, raw_scan, read_landing, write_landing
+from stocklane.sources.ledger import Ledger
+from stocklane.sources.raw import RawTables
+from stocklane.streaming.pipelines import stream_land_json_files
 
 LOAD = dt.datetime(2026, 3, 13, 6, 0, 0)
+HOUR = dt.timedelta(hours=1)
+DAY = dt.timedelta(days=1)
 
 
-def products(spark, *names):
-    rows = [(f"P{k}", n, "Food", "B", 1.0, "S1", LOAD, "products", "products") for k, n in enumerate(names)]
+def products(spark, *names, load=LOAD, unit="products"):
+    rows = [(f"P{k}", n, "Food", "B", 1.0, "S1", load, "products", unit) for k, n in enumerate(names)]
     return spark.createDataFrame(rows, ENTITIES["products"].raw_schema)
 
 
+def sales(spark, unit, load, *rows):
+    """Rows of one day's table: id, product, amount, days since 2026-03-01."""
+    day = 86_400_000_000
+    first = 1_772_323_200_000_000
+    found = [(i, p, "ST1", 1, a, a, 0.0, first + d * day, load, "store_sales", unit) for i, p, a, d in rows]
+    return spark.createDataFrame(found, ENTITIES["store_sales"].raw_schema)
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
 def test_a_retry_gets_a_later_stamp(spark, tmp_path):
     landing = str(tmp_path)
     assert after_landed(spark, landing, LOAD) == LOAD
     write_landing(products(spark, "Tea"), landing, "products")
     assert after_landed(spark, landing, LOAD) == LOAD + dt.timedelta(microseconds=1)
-    assert after_landed(spark, landing, LOAD + dt.timedelta(days=1)) == LOAD + dt.timedelta(days=1)
+    assert after_landed(spark, landing, LOAD + DAY) == LOAD + DAY
 
 
-def test_a_stopped_upsert_is_merged_again(spark, tmp_path, monkeypatch):
-    stored, raw = warehouse.Warehouse(spark, str(tmp_path)), products(spark, "Tea", "Mug")
-    whole = warehouse.upsert_by_key
+def test_a_unit_written_again_on_a_later_date_replaces_its_rows(spark, tmp_path):
+    landing = str(tmp_path)
+    write_landing(products(spark, "Tea", "Mug").unionAll(products(spark, "Pan", unit="other")), landing, "products")
+    write_landing(products(spark, "Cup", load=LOAD + DAY), landing, "products")
+    found = {(r["product_name"], r["ingested_at"].day) for r in read_landing(spark, landing, "products").collect()}
+    assert found == {("Cup", 14), ("Pan", 13)}
+    assert [r["product_name"] for r in raw_scan(spark, landing, "products", after=LOAD).collect()] == ["Cup"]
 
-    def stops(spark, path, batch, keys, partition=None):
-        whole(spark, path, batch.limit(1), keys, partition)
-        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(warehouse, "upsert_by_key", stops)
-    with pytest.raises(RuntimeError):
-        warehouse.refresh_staging(stored, lambda _: raw, ["stg_products"])
-    monkeypatch.setattr(warehouse, "upsert_by_key", whole)
-    assert warehouse.refresh_staging(stored, lambda _: raw, ["stg_products"]) == {"stg_products": True}
-    assert stored.read("stg_products").count() == 2
-    assert warehouse.refresh_staging(stored, lambda _: raw, ["stg_products"]) == {"stg_products": False}
+def test_a_unit_of_a_stopped_write_is_never_read(spark, tmp_path, monkeypatch):
+    landing = str(tmp_path)
+    write_landing(products(spark, "Pan", unit="other"), landing, "products")
+
+    def stops(self, records):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Ledger, "append", stops)
+        with pytest.raises(KeyboardInterrupt):
+            write_landing(products(spark, "Tea", "Mug"), landing, "products")
+    assert len(os.listdir(tmp_path / "products")) == 2  # the stopped write's rows are there
+    assert [r["product_name"] for r in raw_scan(spark, landing, "products").collect()] == ["Pan"]
+    write_landing(products(spark, "Tea", "Mug", load=LOAD + DAY), landing, "products")
+    assert raw_scan(spark, landing, "products").count() == 3
+
+
+def test_stored_tables_change_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    raw = {e: spark.createDataFrame([], ENTITIES[e].raw_schema) for e in ENTITIES} | {"products": products(spark, "Tea")}
+    warehouse.full_refresh(spark, raw.__getitem__, root)
+    before = warehouse.Warehouse(spark, root).model_view("dim_products")
+    raw["products"] = products(spark, "Tea", "Mug", load=LOAD + HOUR)
+
+    def stops(self):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables.Change, "publish", stops)
+        for run in (warehouse.full_refresh, warehouse.refresh):
+            with pytest.raises(KeyboardInterrupt):
+                run(spark, raw.__getitem__, root)
+    assert {m: df.count() for m, df in warehouse.Warehouse(spark, root).snapshot().items() if df.count()} == {"stg_products": 1, "dim_products": 1}
+    assert warehouse.refresh(spark, raw.__getitem__, root)["stg_products"]
+    assert warehouse.Warehouse(spark, root).read("dim_products").count() == 2
+    assert before.count() == 1  # a reader from before the release still has its rows
+    number = tables.TableStore(spark, root).number()
+    assert not any(warehouse.refresh(spark, raw.__getitem__, root).values())
+    assert tables.TableStore(spark, root).number() == number
+
+
+def test_upserts_move_rows_between_days_and_refuse_other_columns(spark, tmp_path):
+    store = tables.TableStore(spark, str(tmp_path))
+    schema = "k long, v string, day date"
+
+    def merge(rows, gone=None):
+        change = store.change()
+        change.upsert("t", spark.createDataFrame(rows, schema), ["k"], "day", None if gone is None else spark.createDataFrame(gone, "k long"))
+        change.publish()
+        return rows_of(store.read("t"))
+
+    one, two = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    assert merge([(1, "a", one), (2, "b", one), (None, "n", None)]) == rows_of(spark.createDataFrame([(1, "a", one), (2, "b", one), (None, "n", None)], schema))
+    assert merge([(1, "c", two), (None, "m", None)]) == rows_of(spark.createDataFrame([(1, "c", two), (2, "b", one), (None, "m", None)], schema))
+    assert merge([(2, "d", two)]) == rows_of(spark.createDataFrame([(1, "c", two), (2, "d", two), (None, "m", None)], schema))
+    assert merge([(3, "e", one)], [(2,), (9,)]) == rows_of(spark.createDataFrame([(1, "c", two), (3, "e", one), (None, "m", None)], schema))
+    assert merge([], [(1,), (3,), (None,)]) == []
+    with pytest.raises(SchemaChanged):
+        store.change().upsert("t", spark.createDataFrame([(1,)], "k long"), ["k"], "day")
+
+
+def test_a_second_writer_does_not_undo_the_first(spark, tmp_path):
+    store = tables.TableStore(spark, str(tmp_path))
+    late, first = store.change(), store.change()
+    first.replace("a", spark.range(3))
+    first.publish()
+    late.replace("b", spark.range(1))
+    with pytest.raises(tables.PublishedMeanwhile):
+        late.publish()
+    assert store.read("a").count() == 3 and store.read("b") is None
+
+
+def test_a_withdrawn_unit_leaves_no_trace(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stored")
+    days = [
+        sales(spark, "sales_1", LOAD, ("a", "P0", 1.0, 0), ("b", "P0", 2.0, 0), (None, "P0", 9.0, 0)),
+        sales(spark, "sales_2", LOAD + DAY, ("a", "P0", 5.0, 4), ("c", "P0", 3.0, 1), (None, "P0", 8.0, 1)),
+        sales(spark, "sales_3", LOAD + 2 * DAY, ("c", "P0", 4.0, 2), ("d", "P0", 7.0, 2)),
+    ]
+    for rows in days:
+        write_landing(rows, landing, "store_sales")
+    write_landing(products(spark, "Tea"), landing, "products")
+    raw = RawTables(spark, landing, landing=True)
+    warehouse.refresh(spark, raw, root)
+    stored = warehouse.Warehouse(spark, root)
+    assert stored.read("fct_sales").where("transaction_id = 'a'").first()["sale_amount"] == 5.0
+
+    wanted = str(tmp_path / "wanted")
+    warehouse.refresh(spark, lambda e: raw(e).where("_unit != 'sales_2'"), wanted)
+    for _ in range(2):
+        warehouse.withdraw_unit(spark, landing, root, "store_sales", "sales_2")
+        for model in ("stg_store_sales", "fct_sales"):
+            assert rows_of(stored.model_view(model)) == rows_of(warehouse.Warehouse(spark, wanted).model_view(model))
+    warehouse.withdraw_unit(spark, landing, root, "store_sales", "never landed")
+    assert {r["unit"] for r in Ledger(spark, landing, "store_sales").units().collect()} == {"sales_1", "sales_3"}
+    write_landing(days[1].withColumn("_ingested_at", F.lit(LOAD + 3 * DAY).cast("timestamp_ntz")), landing, "store_sales")
+    warehouse.refresh(spark, raw, root)
+    assert stored.read("fct_sales").count() == 5
+
+
+def inventory_file(folder, unit, *rows, columns=None):
+    names = columns or ENTITIES["inventory"].column_names
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / f"{unit}.csv").write_text("\n".join([",".join(names), *(",".join(map(str, r)) for r in rows)]) + "\n")
+
+
+def test_corrected_files_replace_their_rows_and_empty_ones_land_once(spark, tmp_path):
+    files, landing, root = tmp_path / "inventory", str(tmp_path / "landing"), str(tmp_path / "stored")
+    inventory_file(files, "one", ("P1", "W1", 5, 2, "2026-03-01"), ("P2", "W1", 6, 2, "2026-03-01"))
+    inventory_file(files, "two", ("P1", "W1", 7, 2, "2026-03-01"), ("P3", "W1", 8, 2, "2026-03-02"))
+    inventory_file(files, "empty")
+
+    def run(load):
+        report = ingest_file_entity(spark, str(tmp_path), landing, "inventory", load, corrected=True)
+        warehouse.refresh(spark, RawTables(spark, landing, landing=True), root, ["stg_inventory"], [])
+        stored = warehouse.Warehouse(spark, root).read("stg_inventory")
+        return {s.unit: (s.status, s.rows_landed) for s in report}, {(r["product_id"], r["quantity_available"]) for r in stored.collect()}
+
+    status, stored = run(LOAD)
+    assert status == {"one": ("landed", 2), "two": ("landed", 2), "empty": ("landed", 0)}
+    assert stored == {("P1", 7), ("P2", 6), ("P3", 8)}
+    inventory_file(files, "two", ("P4", "W1", 10, 2, "2026-03-02"))
+    status, stored = run(LOAD + HOUR)
+    assert status == {"one": ("skipped", 0), "two": ("landed", 1), "empty": ("skipped", 0)}
+    assert stored == {("P1", 5), ("P2", 6), ("P4", 10)}
+    inventory_file(files, "two", (1, 2), columns=["product_id", "warehouse_id"])
+    for _ in range(2):
+        status, stored = run(LOAD + 2 * HOUR)
+        assert status["two"] == ("rejected", 0) and stored == {("P1", 5), ("P2", 6), ("P4", 10)}
+
+
+def test_files_of_any_name_are_listed_and_unreadable_ones_reported(spark, tmp_path):
+    for name in ("_b", ".c", "d"):
+        inventory_file(tmp_path / "inventory", name, ("P1", "W1", 5, 2, "2026-03-01"))
+    (tmp_path / "inventory" / "none.csv").write_text("")
+    listed = {r["path"] for r in list_source_files(spark, str(tmp_path), "inventory").collect()}
+    assert listed == {"inventory/_b.csv", "inventory/.c.csv", "inventory/d.csv"}
+    report = ingest_file_entity(spark, str(tmp_path), str(tmp_path / "landing"), "inventory", LOAD)
+    assert {s.unit: s.status for s in report} == {"_b": "rejected", ".c": "rejected", "d": "landed"}
+
+
+def shipment_file(folder, name, text=None):
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text(text or json.dumps([dict.fromkeys(ENTITIES["shipments"].column_names, "1")] * 2))
+
+
+def test_a_stream_and_a_batch_run_land_a_file_once(spark, tmp_path):
+    files, landing, statuses = tmp_path / "shipments", str(tmp_path / "landing"), []
+    shipment_file(files, "a b%+.json")
+    shipment_file(files, "damaged.json", '[{"shipment_id": "S1", "product')
+    shipment_file(files, "short.json", '{"shipment_id": "S1"}')
+
+    def stream(checkpoint, load):
+        query = stream_land_json_files(spark, str(files), landing, "shipments", str(tmp_path / checkpoint), 10, lambda: load, statuses.extend)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    stream("first", LOAD)
+    assert {s.unit: (s.status, s.rows_landed, bool(s.missing), bool(s.error)) for s in statuses} == {
+        "a b%+": ("landed", 2, False, False),
+        "damaged": ("rejected", 0, False, True),
+        "short": ("rejected", 0, True, False),
+    }
+    stream("replayed", LOAD + DAY)
+    report = ingest_file_entity(spark, str(tmp_path), landing, "shipments", LOAD + DAY)
+    assert {s.unit: s.status for s in report} == {"a b%+": "skipped", "damaged": "rejected", "short": "rejected"}
+    assert raw_scan(spark, landing, "shipments").count() == 2
 
 
 def test_a_damaged_document_is_rejected_with_a_reason(spark, tmp_path):
-    folder = tmp_path / "shipments"
-    folder.mkdir()
-    (folder / "shipments_2026_03_12.json").write_text('[{"shipment_id": "S1", "product')
+    shipment_file(tmp_path / "shipments", "shipments_2026_03_12.json", '[{"shipment_id": "S1", "product')
     (status,) = ingest_file_entity(spark, str(tmp_path), str(tmp_path / "landing"), "shipments", LOAD)
     assert (status.status, status.rows_landed) == ("rejected", 0)
     assert status.error
