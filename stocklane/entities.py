@@ -1,4 +1,4 @@
-"""The seven source entities of the supply chain and what the engine knows about each.
+"""The source entities of the supply chain and what the engine knows about each.
 
 One spec per entity drives landing (format, column gate, load-once or daily) and staging
 (declared raw schema, primary key). Every raw row carries three lineage columns:
@@ -159,9 +159,29 @@ STORE_SALES = EntitySpec(
     extension="",
 )
 
+# Order lines of the purchasing system, which sends them apart from the other sources.
+PURCHASE_ORDERS = EntitySpec(
+    name="purchase_orders",
+    columns=(
+        ("po_line_id", L),
+        ("product_id", S),
+        ("warehouse_id", S),
+        ("quantity_ordered", L),
+        ("order_date", S),
+        ("expected_date", S),
+        ("quantity_received", L),
+        ("received_date", S),
+    ),
+    key=("po_line_id",),
+    required=("po_line_id", "product_id", "warehouse_id", "quantity_ordered"),
+    load_once=False,
+    source_format="csv",
+    extension=".csv",
+)
+
 ENTITIES: dict[str, EntitySpec] = {
     e.name: e
-    for e in (PRODUCTS, SUPPLIERS, WAREHOUSES, STORE_LOCATIONS, INVENTORY, SHIPMENTS, STORE_SALES)
+    for e in (PRODUCTS, SUPPLIERS, WAREHOUSES, STORE_LOCATIONS, INVENTORY, SHIPMENTS, STORE_SALES, PURCHASE_ORDERS)
 }
 
 # Columns of the source catalog: one row per object, table or sheet the ingestion can see.

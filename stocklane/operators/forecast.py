@@ -1,4 +1,6 @@
-"""Stockout forecast: will a product-warehouse pair reach its reorder threshold soon?
+"""Forecasts of stock and of demand.
+
+Stockout: will a product-warehouse pair reach its reorder threshold soon?
 
 For every pair, the latest stock snapshot before the reporting date is projected forward at
 a daily net depletion rate:
@@ -12,15 +14,26 @@ a daily net depletion rate:
 A pair is flagged when its stock already is at or below the threshold, or the projection
 reaches it within the horizon. Everything is aggregates and joins on the pair or product
 key; nothing is collected.
+
+Demand: units of a product in a region over the next four weeks, by a regression on the four-week
+periods before. Its weights are fitted on the latest period that is over, from those before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklane.operators.staging import UNKNOWN
+
+#: Days that a demand forecast covers, and periods of that length that it looks back on.
+PERIOD_DAYS, PERIODS = 28, 3
+FEATURES = ("recent", "earlier", "expected")
+
 
 def stockout_forecast(
     fct_inventory: DataFrame,
@@ -98,3 +111,55 @@ def stockout_forecast(
             ((q <= t) | (projected <= t)).alias("reaches_threshold"),
         )
     )
+
+
+def _known_pairs(fct_sales: DataFrame) -> DataFrame:
+    return fct_sales.where((F.col("store_region") != UNKNOWN) & (F.col("product_id") != UNKNOWN))
+
+
+def _history(sales: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Per region and product sold before ``cutoff``: units of the latest period, the mean of those
+    before it, and the units that the region's share of the product's sales would give."""
+    age = F.floor((F.datediff(F.lit(cutoff), "sale_date") - 1) / PERIOD_DAYS)
+
+    def units(condition):
+        return F.sum(F.when(condition, F.col("quantity_sold")).otherwise(0)).cast("double")
+
+    pairs = sales.where(F.col("sale_date") < F.lit(cutoff)).groupBy("store_region", "product_id").agg(
+        units(age == 0).alias("recent"), (units((age > 0) & (age <= PERIODS)) / PERIODS).alias("earlier")
+    )
+    level = (F.col("recent") + PERIODS * F.col("earlier")) / (PERIODS + 1)
+    products = pairs.groupBy("product_id").agg(F.sum(level).alias("product_level"))
+    regions = pairs.groupBy("store_region").agg(F.sum(level).alias("region_level"))
+    total = pairs.agg(F.sum(level)).first()[0] or 0.0
+    share = F.col("region_level") / F.lit(total) if total > 0 else F.lit(0.0)
+    return pairs.join(products, "product_id").join(regions, "store_region").select("store_region", "product_id", "recent", "earlier", (F.col("product_level") * share).alias("expected"))
+
+
+def _sold(sales: DataFrame, first: dt.date) -> DataFrame:
+    days = F.datediff("sale_date", F.lit(first)).between(0, PERIOD_DAYS - 1)
+    return sales.where(days).groupBy("store_region", "product_id").agg(F.sum("quantity_sold").alias("actual_units"))
+
+
+def demand_forecast(known_sales: DataFrame, cutoff: dt.date) -> DataFrame:
+    """``forecast_units`` of each region and product sold before ``cutoff``, for the 28 days from it.
+
+    ``known_sales``: the sales fact built from rows loaded by then. With too little history to fit
+    the regression, the latest period is the forecast. Unknown regions and products are left out."""
+    sales, features = _known_pairs(known_sales), VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    before, now = cutoff - dt.timedelta(days=PERIOD_DAYS), _history(sales, cutoff)
+    past = _history(sales, before).join(_sold(sales, before), ["store_region", "product_id"], "left").fillna(0, ["actual_units"])
+    past = features.transform(past.withColumn("actual_units", F.col("actual_units").cast("double"))).persist()
+    if past.count() <= 10 * len(FEATURES):
+        return now.select("store_region", "product_id", F.col("recent").alias("forecast_units"))
+    # the absolute error counts, so few pairs with very large sales must not rule the fit
+    fitted = LinearRegression(labelCol="actual_units", predictionCol="forecast_units", loss="huber", maxIter=100).fit(past)
+    past.unpersist()
+    return fitted.transform(features.transform(now)).select("store_region", "product_id", "forecast_units")
+
+
+def judged_demand(known_sales: DataFrame, all_sales: DataFrame, cutoff: dt.date) -> DataFrame:
+    """The demand forecast next to the units that were sold in the end."""
+    actual = _sold(_known_pairs(all_sales), cutoff)
+    found = demand_forecast(known_sales, cutoff).join(actual, ["store_region", "product_id"], "left")
+    return found.select("store_region", "product_id", "forecast_units", F.coalesce("actual_units", F.lit(0)).cast("long").alias("actual_units"))

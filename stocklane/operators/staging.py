@@ -99,7 +99,7 @@ def stage_store_locations(raw: DataFrame) -> DataFrame:
     )
 
 
-def _inventory_key() -> list[Column]:
+def inventory_key() -> list[Column]:
     return [
         F.coalesce(F.col("product_id"), F.lit(UNKNOWN)),
         F.coalesce(F.col("warehouse_id"), F.lit(UNKNOWN)),
@@ -112,7 +112,7 @@ def stage_inventory(raw: DataFrame) -> DataFrame:
 
     The key is cleaned before deduplication so a NULL id and 'UNKNOWN' are one key.
     """
-    w = latest_per_key(raw, _inventory_key())
+    w = latest_per_key(raw, inventory_key())
     return w.select(
         _text("product_id"),
         _text("warehouse_id"),
@@ -159,6 +159,23 @@ def stage_store_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def stage_purchase_orders(raw: DataFrame) -> DataFrame:
+    """stg_purchase_orders: one row per po_line_id; a line without a received_date is still open."""
+    w = latest_per_key(raw, ["po_line_id"])
+    dates = {c: F.col(c).try_cast("date").alias(c) for c in ("order_date", "expected_date", "received_date")}
+    return w.select(
+        "po_line_id",
+        _text("product_id"),
+        _text("warehouse_id"),
+        _long("quantity_ordered"),
+        dates["order_date"],
+        dates["expected_date"],
+        _long("quantity_received"),
+        dates["received_date"],
+        *_lineage(),
+    )
+
+
 # Staging model name → (raw entity it reads, transformation, primary key of the output).
 STAGING: dict[str, tuple[str, Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
     "stg_products": ("products", stage_products, ("product_id",)),
@@ -172,6 +189,7 @@ STAGING: dict[str, tuple[str, Callable[[DataFrame], DataFrame], tuple[str, ...]]
     ),
     "stg_shipments": ("shipments", stage_shipments, ("shipment_id",)),
     "stg_store_sales": ("store_sales", stage_store_sales, ("transaction_id",)),
+    "stg_purchase_orders": ("purchase_orders", stage_purchase_orders, ("po_line_id",)),
 }
 
 _LINEAGE = ("ingested_at", "source_system")
@@ -190,4 +208,8 @@ COLUMNS: dict[str, tuple[str, ...]] = {
         "transaction_id", "product_id", "store_id", "quantity_sold", "unit_price", "sale_amount",
         "discount_pct", "transaction_timestamp", *_LINEAGE,
     ),
+    "stg_purchase_orders": (
+        "po_line_id", "product_id", "warehouse_id", "quantity_ordered", "order_date", "expected_date",
+        "quantity_received", "received_date", *_LINEAGE,
+    ),
 }

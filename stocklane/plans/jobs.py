@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocklane.operators import dedup, forecast, quality, reports
+from stocklane.operators import dedup, forecast, insights, quality, reports, stock
 from stocklane.plans.models import StarSchema
 from stocklane.sources import catalog
 from stocklane.sources.raw import RawTables, read_raw_export, read_source_catalog
@@ -180,6 +181,54 @@ def stockout_forecast(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAUL
     return forecast.stockout_forecast(s.fct_inventory, s.fct_shipments, s.fct_sales, as_of)
 
 
+def stg_purchase_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return star(spark, raw_dir).stg_purchase_orders
+
+
+def inventory_restock_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock.restock_events(stock.stock_counts(read_raw_export(spark, raw_dir, "inventory")))
+
+
+def stock_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star(spark, raw_dir)
+    return stock.reconcile_stock(stock.stock_counts(s.raw("inventory")), s.stg_purchase_orders, s.stg_shipments)
+
+
+def weekly_stock_transfers(
+    spark: SparkSession, raw_dir: str, first: dt.date = dt.date(2025, 10, 13), last: dt.date = dt.date(2026, 3, 30)
+) -> DataFrame:
+    s = star(spark, raw_dir)
+    return stock.plan_transfers(stock.stock_counts(s.raw("inventory")), s.stg_warehouses, first, last)
+
+
+def assortment_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star(spark, raw_dir)
+    return insights.assortment_gaps(s.fct_sales, s.fct_shipments, s.dim_products, s.dim_stores)
+
+
+def late_shipment_lag_by_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star(spark, raw_dir)
+    return insights.carrier_reporting_lag(s.raw("shipments"), s.stg_shipments)
+
+
+def restated_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star(spark, raw_dir)
+    return insights.restated_revenue(s.raw("store_sales"), s.dim_stores)
+
+
+def supplier_order_fulfilment(spark: SparkSession, raw_dir: str, before: dt.date = DEFAULT_AS_OF.date()) -> DataFrame:
+    s = star(spark, raw_dir)
+    return insights.supplier_order_fulfilment(s.raw("purchase_orders"), s.stg_purchase_orders, s.dim_products, before)
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str, cutoff: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
+    """Four weeks of demand from ``cutoff``, learned from rows loaded before noon of that day."""
+    raw = RawTables(spark, raw_dir)
+    noon = F.lit(f"{cutoff} 12:00:00").cast("timestamp_ntz")
+    known = StarSchema(lambda e: raw[e].where(F.col("_ingested_at") < noon) if e == "store_sales" else raw[e])
+    return forecast.judged_demand(known.fct_sales, StarSchema(raw).fct_sales, cutoff)
+
+
 # Quality checks ---------------------------------------------------------------------------
 
 

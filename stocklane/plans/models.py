@@ -53,6 +53,10 @@ class StarSchema:
     def stg_store_sales(self) -> DataFrame:
         return staging.stage_store_sales(self.raw("store_sales"))
 
+    @cached_property
+    def stg_purchase_orders(self) -> DataFrame:
+        return staging.stage_purchase_orders(self.raw("purchase_orders"))
+
     @cached_property
     def dim_products(self) -> DataFrame:
         return marts.dim_products(self.stg_products, self.stg_suppliers)
@@ -97,7 +101,3 @@ class StarSchema:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-
-STAGING_MODELS = list(staging.STAGING)
-DIMENSIONS = ["dim_products", "dim_suppliers", "dim_warehouses", "dim_stores"]
-FACTS = ["fct_sales", "fct_shipments", "fct_inventory"]

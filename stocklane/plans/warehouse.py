@@ -80,7 +80,9 @@ DIMENSION_TABLES = ["dim_products", "dim_suppliers", "dim_warehouses", "dim_stor
 #: The staging tables that each dimension is built from.
 DIMENSION_SOURCES = ("stg_products", "stg_suppliers", "stg_warehouses", "stg_store_locations")
 
-ALL_MODELS = list(STAGING_TABLES) + DIMENSION_TABLES + list(FACT_TABLES)
+#: Staging tables of the star schema; purchase orders are stored on their own.
+STAR_STAGING = [m for m in STAGING_TABLES if m != "stg_purchase_orders"]
+ALL_MODELS = STAR_STAGING + DIMENSION_TABLES + list(FACT_TABLES)
 
 
 def stored_path(model: str) -> str:
@@ -227,7 +229,7 @@ def refresh(spark: SparkSession, raw: RawLookup, root: str, staging_models: list
     All models by default; otherwise the named ones, with the dimensions if their sources are stored."""
     run = Refresh(spark, raw, root)
     try:
-        changed = {name: run.stage(name) for name in (list(STAGING_TABLES) if staging_models is None else staging_models)}
+        changed = {name: run.stage(name) for name in (STAR_STAGING if staging_models is None else staging_models)}
         sources = [run.change.table(stored_path(n)) for n in DIMENSION_SOURCES]
         if all(sources) and (any(changed.get(n) for n in DIMENSION_SOURCES) or run.change.table(stored_path("dim_products")) is None):
             run.dimensions()
@@ -261,7 +263,8 @@ def full_refresh(spark: SparkSession, raw: RawLookup, root: str) -> None:
     written; a run that stops before that changes nothing for them."""
     run = Refresh(spark, raw, root)
     models = StarSchema(raw)
-    for name, spec in STAGING_TABLES.items():
+    for name in STAR_STAGING:
+        spec = STAGING_TABLES[name]
         number, _ = run._undone(staging.STAGING[name][0], 0)
         run.change.replace(spec.path, spec.placed(models.model(name)), spec.partition, applied=number)
         run.change.set_mark(spec.path, high_water_mark(run.model(name), "ingested_at"))
