@@ -183,8 +183,11 @@ def declared_checks() -> list[Check]:
 REPORT_SCHEMA = "model string, column string, check string, failures bigint, passed boolean"
 
 
-def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Run the 62 declared checks; one row per check with its failure count."""
+def quality_report(models: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Run the 62 declared checks; one row per check with its failure count.
+
+    ``parents``: the whole tables that references are looked up in, if ``models`` holds parts only."""
+    parents = parents or models
     checks = declared_checks()
     pos = {(c.model, c.column, c.check): c.position for c in checks}
     parts: list[DataFrame] = []
@@ -225,7 +228,7 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     for model, column, parent, field in RELATIONSHIPS:
-        miss = _missing_references(models[model], column, models[parent], field)
+        miss = _missing_references(models[model], column, parents[parent], field)
         parts.append(
             miss.agg(F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("failures")).select(
                 F.lit(model).alias("model"),

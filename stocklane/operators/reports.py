@@ -30,22 +30,27 @@ def _count_if(cond: Column) -> Column:
 
 
 def regional_sales(fct_sales: DataFrame) -> DataFrame:
-    """analysis_regional_sales: monthly sales per store region and state."""
+    """analysis_regional_sales: monthly sales per store region and state.
+
+    Rows are summed up per store and product first, so the two distinct counts see few of them."""
+    group = ("store_region", "store_state", "sale_month")
+    summed = fct_sales.groupBy("store_region", "store_state", F.trunc("sale_date", "month").alias("sale_month"), "store_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("quantity_sold").alias("units"),
+        F.sum(exact("sale_amount")).alias("amount"),
+        F.count("sale_amount").alias("amounts"),
+        F.sum(exact("discount_pct")).alias("discount"),
+        F.count("discount_pct").alias("discounts"),
+    )
     return (
-        fct_sales.groupBy(
-            "store_region",
-            "store_state",
-            F.trunc("sale_date", "month").alias("sale_month"),
-        )
+        summed.groupBy(*group)
         .agg(
             F.countDistinct("store_id").alias("active_stores"),
-            F.count(F.lit(1)).alias("total_transactions"),
-            F.sum("quantity_sold").cast("long").alias("total_units_sold"),
-            sum_r2("sale_amount").alias("total_revenue"),
-            mean_r2("sale_amount").alias("avg_transaction_value"),
-            ratio_r2(F.sum(exact("discount_pct")) * F.lit(100), F.count("discount_pct")).alias(
-                "avg_discount_pct"
-            ),
+            F.sum("n").alias("total_transactions"),
+            F.sum("units").cast("long").alias("total_units_sold"),
+            ratio_r2(F.sum("amount"), F.lit(1)).alias("total_revenue"),
+            ratio_r2(F.sum("amount"), F.sum("amounts")).alias("avg_transaction_value"),
+            ratio_r2(F.sum("discount") * F.lit(100), F.sum("discounts")).alias("avg_discount_pct"),
             F.countDistinct("product_id").alias("unique_products_sold"),
         )
         .orderBy(*_asc("store_region", "sale_month", "store_state"))

@@ -145,6 +145,18 @@ class Refresh:
             drop_scratch(self.spark, path)
         self._scratch = []
 
+    def rows_touched(self, name: str, before: bool = False) -> DataFrame | None:
+        """A model's rows that this run rewrites: as they are now, or as they were. None if untouched."""
+        path = stored_path(name)
+        df = self.change.store.rows(path, self.change.current.get(path) if before else self.change.table(path))
+        if name in DIMENSION_TABLES:
+            return df if path in self.change.staged else None
+        keys = self.touched.get(FACT_SOURCES.get(name, name))
+        if df is None or keys is None:
+            return None
+        spec = STAGING_TABLES.get(name) or FACT_TABLES[name]
+        return published(name, df.join(keys, matches_key(df, keys, spec.keys), "left_semi"))
+
     def model(self, name: str) -> DataFrame:
         df = self.change.read(stored_path(name))
         if df is None:
@@ -223,10 +235,18 @@ class Refresh:
             self.change.upsert(spec.path, self.once(spec.placed(self._fact(name, changed))), spec.keys, spec.partition, keys)
 
 
-def refresh(spark: SparkSession, raw: RawLookup, root: str, staging_models: list[str] | None = None, facts: list[str] | None = None) -> dict[str, bool]:
+def refresh(
+    spark: SparkSession,
+    raw: RawLookup,
+    root: str,
+    staging_models: list[str] | None = None,
+    facts: list[str] | None = None,
+    finish: Callable[[Refresh], None] = lambda run: None,
+) -> dict[str, bool]:
     """Bring stored models up to date in one release; returns which staging tables changed.
 
-    All models by default; otherwise the named ones, with the dimensions if their sources are stored."""
+    All models by default; otherwise the named ones, with the dimensions if their sources are stored.
+    ``finish`` may add tables that follow from the others to the same release."""
     run = Refresh(spark, raw, root)
     try:
         changed = {name: run.stage(name) for name in (STAR_STAGING if staging_models is None else staging_models)}
@@ -235,6 +255,7 @@ def refresh(spark: SparkSession, raw: RawLookup, root: str, staging_models: list
             run.dimensions()
         for name in list(FACT_TABLES) if facts is None else facts:
             run.fact(name)
+        finish(run)
         run.change.publish()
     finally:
         run.end()
