@@ -1,17 +1,10 @@
-"""Byte-pair encoding and decoding with a token automaton.
+"""Byte-pair encoding and decoding by a graph of tokens.
 
-The automaton reads tokens: its state is the token read last, and an arc for a next token
-exists where byte-pair merging would leave the two side by side. It is compiled merge by merge,
-in order of rank. The gadget of a merge (u, v) -> w
-
-* removes the arc v from the state after u,
-* gives every state that had an arc u leading to an arc v an arc w,
-* lets w lead where v led at that moment.
-
-So exactly one path spells any string, and that path is its encoding. For a real vocabulary the
-arcs would fill a table of billions of entries; each is therefore entered in the table when a
-text first asks for it, from the two merges that made its tokens. Decoding emits the labels of
-the arcs.
+A node is the token read last, and an arc to a next token exists where byte-pair merging would leave
+the two side by side. So exactly one path spells any string, and that path is its encoding. For a real
+vocabulary all arcs would fill a table of billions of entries; each is therefore decided when a text
+first asks for it, from the two merges that made its tokens. A word is read by its longest token
+first, stepping back where no arc leads on. Decoding joins the tokens' labels.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
-"""Links vectors whose cosine is 0.95 or more, by NN-descent.
+"""Links vectors whose cosine is 0.95 or more, by random planes and then by neighbours.
 
 Vectors meet, and all that meet at one place are compared. First they meet on the same side of
-some random planes; the number of such tables grows with the rows, so that a pair at the threshold
-meets as surely in a large table as in a small one. Each vector keeps a list of its nearest
+some random planes, where most links are found; the number of such tables grows with the rows, so that
+a pair at the threshold meets as surely in a large table as in a small one. Each vector keeps a list of its nearest
 neighbours, and vectors that name the same neighbour meet at it, so neighbours of neighbours become
 neighbours.
 

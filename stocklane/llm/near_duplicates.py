@@ -1,12 +1,11 @@
 """Joins documents whose sets of word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from an LSH forest. Each of its tries holds the documents by a MinHash
-signature of its own; documents that share a prefix meet. Prefixes start at their full length
-and are shortened until two documents at the threshold itself meet in some trie with the target
-recall; more similar ones meet more surely. The shingles of documents that meet are then
-compared exactly.
+Candidates come from tables of MinHash values. Documents that agree in all values of a row meet. The
+length of a row is the longest with which two documents at the threshold itself meet in some table
+with the target recall; more similar ones meet more surely. The shingles of documents that meet are
+then compared exactly.
 
-Documents with the same words form one class and are compared once. A trie node that holds
+Documents with the same words form one class and are compared once. A group that holds
 more than a task should is cut into blocks, whose pairs are compared one by one, so no group is
 too large and no link is lost; links are counted where they are found and not written out.
 """
