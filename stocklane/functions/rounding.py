@@ -26,8 +26,12 @@ def _col(c: Column | str) -> Column:
 
 
 def exact(col: Column | str) -> Column:
-    """A number as an exact decimal (doubles keep up to six decimals)."""
-    return _col(col).cast(EXACT_DECIMAL)
+    """A number as an exact decimal. One with more than six decimals raises, rather than lose some;
+    the noise of binary fractions does not count."""
+    c = _col(col)
+    kept = c.cast(EXACT_DECIMAL)
+    lost = F.abs(kept.cast("double") - c.cast("double")) > F.greatest(F.lit(1.0), F.abs(c.cast("double"))) * 1e-9
+    return F.when(lost, F.raise_error(F.lit(f"a measure has more than {EXACT_SCALE} decimals"))).otherwise(kept)
 
 
 def ratio_r2(num: Column, den: Column) -> Column:

@@ -9,9 +9,10 @@ import datetime as dt
 
 import pytest
 
-from stocklane.entities import ENTITIES
-from stocklane.operators import quality, reports
+from stocklane.entities import ENTITIES, SOURCE_CATALOG_SCHEMA
+from stocklane.operators import dedup, quality, reports
 from stocklane.plans.models import StarSchema
+from stocklane.sources import catalog
 
 LOAD = dt.datetime(2026, 3, 13, 6, 0, 0)
 
@@ -158,3 +159,48 @@ def test_store_sales_need_no_dimension(star):
         ("ST1", dt.date(2026, 3, 1)): (1, 10.0),
         ("UNKNOWN", dt.date(2026, 2, 10)): (1, 3.0),
     }
+
+
+def rows(df):
+    return {tuple(r) for r in df.collect()}
+
+
+def test_reports_on_stock_and_deliveries(star):
+    sales, ships, stock = star.fct_sales, star.fct_shipments, star.fct_inventory
+    assert {(r["product_id"], r["warehouse_id"], r["shortfall"]) for r in reports.critical_stock_now(stock).collect()} == {("P1", "W1", 10), ("P2", "W2", 0)}
+    quarter = dt.date(2026, 1, 1)
+    assert rows(reports.supplier_failure_rate_quarterly(ships, star.dim_products)) == {
+        ("SUP1", "Acme", quarter, 3, 1, 33.33), ("SUP2", "UNKNOWN", quarter, 2, 0, 0.0), (None, None, quarter, 1, 1, 100.0),
+    }
+    delayed = reports.delayed_shipments_by_region(ships, star.dim_stores, dt.datetime(2026, 4, 1))
+    assert rows(delayed) == {("South", 1, 0, dt.datetime(2026, 3, 5))}
+    assert rows(reports.carrier_performance(ships)) == {
+        ("UPS", 2, 1, -1.0, 50.0, 1), ("DHL", 1, 1, 1.0, 0.0, 0), ("FedEx", 1, 1, 3.0, 0.0, 0), ("USPS", 1, 1, 0.0, 100.0, 0), ("UNKNOWN", 1, 1, 4.0, 0.0, 1),
+    }
+    assert rows(reports.product_sell_through(sales, ships, star.dim_products)) == {
+        ("P1", "Tea", 6, 30, 20.0), ("P2", "Mug", 1, 10, 10.0), ("UNKNOWN", None, 1, 0, None), ("P9", None, 0, 7, 0.0),
+    }
+    cover = reports.days_of_cover(stock, sales, dt.date(2026, 3, 13))
+    assert rows(cover) == {("P1", 0, 6 / 28, 0.0), ("P2", 5, 0.0, None)}
+    assert rows(reports.shipment_delay_buckets(ships)) == {
+        ("SH1", -1, False, "on_time"), ("SH2", 1, True, "1-3 days"), ("SH3", None, None, None),
+        ("SH4", 3, True, "1-3 days"), ("SH5", 0, False, "on_time"), ("SH6", 4, True, "4-7 days"),
+    }
+
+
+def test_late_rows_null_keys_and_pending_units(spark):
+    day = [(_micros(f"2026-03-0{d} 12:00:00"), unit) for d, unit in ((1, "sales_2026_03_04"), (3, "sales_2026_03_04"), (4, "sales_2026_03_04"), (5, "other"))]
+    late = reports.late_arrivals(spark.createDataFrame([*day, (None, "sales_2026_03_04")], "transaction_timestamp long, _unit string"))
+    assert rows(late) == {("sales_2026_03_04", 2, 3)}
+    assert rows(dedup.drop_null_keys(spark.createDataFrame([(None, 1), ("", 2), ("a", None)], "k string, v long"), ["k"])) == {("", 2), ("a", None)}
+    listed = [
+        ("inventory", "inventory_1.csv", "object_store", 5), ("inventory", "inventory_10.csv", "object_store", 5), ("inventory", "Inventory_10.csv", "object_store", 5),
+        ("inventory", "empty.csv", "object_store", 0), ("shipments", "s.json", "object_store", 5), ("shipments", "s.csv", "object_store", 5),
+        ("public", "sales_2026_03_04", "database", None), ("public", "salesX2026_03_05", "database", None), ("audit", "sales_2026_03_05", "database", None),
+    ]
+    found = [(f"{c}/{n}", s, c, n, b, None, None) for c, n, s, b in listed]
+    listing = spark.createDataFrame(found, SOURCE_CATALOG_SCHEMA)
+    landed = spark.createDataFrame([("inventory", "inventory_10")], "_source string, _unit string")
+    assert {r["source_uri"] for r in catalog.pending_units(listing, {"inventory": landed}).collect()} == {
+        "inventory/inventory_1.csv", "inventory/Inventory_10.csv", "shipments/s.json", "public/sales_2026_03_04",
+    }

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklane.functions.dates import day_first_date
-from stocklane.functions.rounding import mean_r2, pct_r2, ratio_r2
+from stocklane.functions.rounding import mean_r2, pct_r2, ratio_r2, sum_r2
 from stocklane.operators import dedup, incremental
+from stocklane.operators.tables import TableStore
 from stocklane.plans import jobs
 from stocklane.sources import catalog
 
@@ -57,39 +58,44 @@ def test_schema_changes(spark):
     assert incremental.schema_changes(a.schema, a.select("brand", "id", "price").schema) == ([], [], [])
 
 
+def upsert(spark, path, batch):
+    """Merge a batch by its column k into a table of days, and return the store."""
+    store = TableStore(spark, path)
+    change = store.change()
+    change.upsert("t", batch, ["k"], "d")
+    change.publish()
+    return store
+
+
 def test_upsert_moves_rows_between_partitions(spark, tmp_path):
-    path = str(tmp_path / "t")
+    path = str(tmp_path)
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
     first = spark.createDataFrame(
         [("a", dt.date(2026, 1, 1), 1, t0), ("b", dt.date(2026, 1, 1), 2, t0), (None, dt.date(2026, 1, 2), 3, t0)],
         "k string, d date, v long, ingested_at timestamp_ntz",
     )
-    incremental.upsert_by_key(spark, path, first, ["k"], "d")
+    upsert(spark, path, first)
     batch = spark.createDataFrame(
         [("a", dt.date(2026, 1, 3), 10, t1), ("c", dt.date(2026, 1, 1), 4, t1), (None, dt.date(2026, 1, 2), 30, t1)],
         "k string, d date, v long, ingested_at timestamp_ntz",
     )
     for _ in range(2):
-        incremental.upsert_by_key(spark, path, batch, ["k"], "d")
-    got = [(r.k, r.d, r.v) for r in spark.read.parquet(path).collect()]
+        store = upsert(spark, path, batch)
+    got = [(r.k, r.d, r.v) for r in store.read("t").collect()]
     assert sorted(got, key=repr) == sorted(
         [("a", dt.date(2026, 1, 3), 10), ("b", dt.date(2026, 1, 1), 2), ("c", dt.date(2026, 1, 1), 4), (None, dt.date(2026, 1, 2), 30)],
         key=repr,
     )
     with pytest.raises(incremental.SchemaChanged):
-        incremental.upsert_by_key(spark, path, batch.withColumn("extra", F.lit(1)), ["k"], "d")
+        upsert(spark, path, batch.withColumn("extra", F.lit(1)))
 
 
 def test_emptied_partition_is_cleared(spark, tmp_path):
-    path = str(tmp_path / "t")
+    path = str(tmp_path)
     t0 = dt.datetime(2026, 1, 1)
-    incremental.upsert_by_key(
-        spark, path, spark.createDataFrame([("a", dt.date(2026, 1, 1), t0)], "k string, d date, ingested_at timestamp_ntz"), ["k"], "d"
-    )
-    incremental.upsert_by_key(
-        spark, path, spark.createDataFrame([("a", dt.date(2026, 1, 5), t0)], "k string, d date, ingested_at timestamp_ntz"), ["k"], "d"
-    )
-    assert [(r.k, r.d) for r in spark.read.parquet(path).collect()] == [("a", dt.date(2026, 1, 5))]
+    for day in (1, 5):
+        store = upsert(spark, path, spark.createDataFrame([("a", dt.date(2026, 1, day), t0)], "k string, d date, ingested_at timestamp_ntz"))
+    assert [(r.k, r.d) for r in store.read("t").collect()] == [("a", dt.date(2026, 1, 5))]
 
 
 def test_high_water_filter(spark):
@@ -177,3 +183,10 @@ def test_stockout_forecast_flags_pairs_that_run_low(spark, data_dir):
     rate_flagged = sum(flagged) / len(flagged)
     rate_others = sum(others) / len(others)
     assert rate_flagged >= 2 * rate_others
+
+
+def test_measures_lose_no_decimals(spark):
+    good = spark.createDataFrame([(0.1 + 0.2,), (1234.5,), (-0.000001,), (None,)], "x double")
+    assert good.agg(sum_r2("x")).first()[0] == 1234.8
+    with pytest.raises(Exception, match="more than 6 decimals"):
+        good.unionAll(spark.createDataFrame([(0.0000001,)], "x double")).agg(sum_r2("x")).collect()
