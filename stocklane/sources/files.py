@@ -74,7 +74,7 @@ def list_source_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return files.select(rel.alias("path"), "size_bytes")
 
 
-def _arrow_uri(path: str) -> str:
+def arrow_uri(path: str) -> str:
     """A listed path as the escaped URI that Arrow expects: file:/a b is file:///a%20b there,
     and s3a:// is s3://."""
     scheme, colon, rest = path.partition(":")
@@ -92,7 +92,7 @@ def _first_record(path: str) -> list[str]:
     """
     from pyarrow import fs as pafs
 
-    filesystem, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
+    filesystem, inner = pafs.FileSystem.from_uri(arrow_uri(path))
     data = b""
     with filesystem.open_input_stream(inner) as f:
         while True:

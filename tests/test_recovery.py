@@ -11,7 +11,7 @@ from stocklane.entities import ENTITIES
 from stocklane.operators import tables
 from stocklane.operators.incremental import SchemaChanged
 from stocklane.plans import warehouse
-from stocklane.sources.files import _arrow_uri, list_source_files
+from stocklane.sources.files import arrow_uri, list_source_files
 from stocklane.sources.ingest import ingest_file_entity
 from stocklane.sources.landing import after_landed, raw_scan, read_landing, write_landing
 from stocklane.sources.ledger import Ledger
@@ -247,6 +247,6 @@ def test_a_file_with_blanks_in_its_name_lands_once(spark, tmp_path, entity):
 
 
 def test_headers_are_read_by_escaped_uris():
-    assert _arrow_uri("s3a://raw/inventory/a b.csv") == "s3://raw/inventory/a%20b.csv"
-    assert _arrow_uri("file:/raw/50%.csv") == "file:///raw/50%25.csv"
-    assert _arrow_uri("/raw/a b.csv") == "/raw/a b.csv"
+    assert arrow_uri("s3a://raw/inventory/a b.csv") == "s3://raw/inventory/a%20b.csv"
+    assert arrow_uri("file:/raw/50%.csv") == "file:///raw/50%25.csv"
+    assert arrow_uri("/raw/a b.csv") == "/raw/a b.csv"
