@@ -11,23 +11,27 @@ out the others, and runs of test words shorter than the shortest window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocklane.llm.columns import drop_clashes, with_text_columns
 from stocklane.llm.words import word_hashes
+from stocklane.session import file_system, scratch_path
+from stocklane.sources.files import arrow_uri
 
 #: Consecutive words that count as a passage; an item of fewer words counts whole.
 WINDOW = 13
 #: A document is contaminated when at least one word in so many lies in a passage.
 ONE_WORD_IN = 20
-#: Words of the test set that are broadcast at a time; an item is never divided.
+#: Words of the test set that a task holds at a time; an item is never divided.
 BLOCK_WORDS = 1 << 20
 
 OVERLAP = T.StructType(
@@ -111,6 +115,34 @@ def _bound(words: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarr
     return low
 
 
+class StoredBlocks:
+    """Blocks in the checkpoint folder. Each iteration loads one at a time, and a single one stays."""
+
+    def __init__(self, spark: SparkSession, blocks: Iterator[TestBlock]):
+        folder = scratch_path(spark, "benchmark")
+        self.paths = []
+        for k, block in enumerate(blocks):
+            fs, path = file_system(spark, f"{folder}/{k}")
+            stream = fs.create(path)
+            stream.write(bytearray(pickle.dumps(block)))
+            stream.close()
+            self.paths.append(arrow_uri(str(fs.makeQualified(path).toString())))
+        self.only: TestBlock | None = None
+
+    def __iter__(self) -> Iterator[TestBlock]:
+        for path in self.paths:
+            block = self.only or self._load(path)
+            if len(self.paths) == 1:
+                self.only = block
+            yield block
+
+    @staticmethod
+    def _load(path: str) -> TestBlock:
+        filesystem, name = FileSystem.from_uri(path)
+        with filesystem.open_input_stream(name) as stream:
+            return pickle.loads(stream.read())
+
+
 @dataclass
 class Matches:
     """Places in a shard. hits: window, range; longest: place, words, query."""
@@ -148,7 +180,7 @@ def search(words: np.ndarray, order: np.ndarray, test: TestBlock) -> Matches:
     return found
 
 
-def _overlap(texts: pa.Array, blocks: Iterator[TestBlock]) -> list[pa.Array]:
+def _overlap(texts: pa.Array, blocks: Iterable[TestBlock]) -> list[pa.Array]:
     words, offsets = word_hashes(texts)
     n = len(texts)
     cover = np.zeros(len(words) + 1, dtype=np.int64)
@@ -247,15 +279,14 @@ def benchmark_overlap(
     the words of the ``longest_match``, its item and its first word in the document; and
     ``contaminated``, true when at least one word in 20 is hit.
 
-    Documents are read once and never shuffled. A null or empty text has no words and no hits;
+    Documents are read once and never shuffled; a task holds one block of the benchmark at a time. A null or empty text has no words and no hits;
     a null item id counts as an empty one; repeated rows are judged each on its own; columns
     named like the results are replaced. An empty benchmark hits nothing.
     """
-    context = documents.sparkSession.sparkContext
-    shared = [context.broadcast(b) for b in test_blocks(benchmark, item, item_text, window, block_words)]
+    blocks = StoredBlocks(documents.sparkSession, test_blocks(benchmark, item, item_text, window, block_words))
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        return _overlap(texts, (b.value for b in shared))
+        return _overlap(texts, blocks)
 
     found = with_text_columns(drop_clashes(documents, ["contaminated"]), text, OVERLAP, run, keep)
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * ONE_WORD_IN >= F.col("n_words")))
