@@ -16,7 +16,7 @@ from stocklane.sources.ingest import ingest_file_entity
 from stocklane.sources.landing import after_landed, raw_scan, read_landing, write_landing
 from stocklane.sources.ledger import Ledger
 from stocklane.sources.raw import RawTables
-from stocklane.streaming.pipelines import stream_land_json_files
+from stocklane.streaming.pipelines import raw_stream, stream_land_json_files, stream_upsert_staging
 
 LOAD = dt.datetime(2026, 3, 13, 6, 0, 0)
 HOUR = dt.timedelta(hours=1)
@@ -250,3 +250,18 @@ def test_headers_are_read_by_escaped_uris():
     assert arrow_uri("s3a://raw/inventory/a b.csv") == "s3://raw/inventory/a%20b.csv"
     assert arrow_uri("file:/raw/50%.csv") == "file:///raw/50%25.csv"
     assert arrow_uri("/raw/a b.csv") == "/raw/a b.csv"
+
+
+def test_a_stream_keeps_the_latest_load_of_each_shipment(spark, tmp_path):
+    """The newer load arrives first; the older one must not replace it."""
+    columns = ["product", "store", "house", "DHL", 1, "2026-03-01", "2026-03-05"]
+    loads = [[("a", *columns, "2026-03-06", LOAD + DAY)], [("a", *columns, None, LOAD), ("b", *columns, None, LOAD)]]
+    folder, root = str(tmp_path / "raw"), str(tmp_path / "stored")
+    for k, rows in enumerate(loads):
+        raw = spark.createDataFrame([(*r, "shipments", f"s{k}") for r in rows], ENTITIES["shipments"].raw_schema)
+        raw.coalesce(1).write.mode("append").parquet(folder)
+        query = stream_upsert_staging(spark, raw_stream(spark, folder, "shipments"), "stg_shipments", root, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert query.exception() is None
+    found = warehouse.Warehouse(spark, root).model_view("stg_shipments").collect()
+    assert {(r["shipment_id"], r["delivery_delay_days"]) for r in found} == {("a", 1), ("b", None)}
