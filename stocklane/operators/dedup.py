@@ -13,7 +13,7 @@ whole in one reducer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,24 +25,27 @@ def latest_per_key(
     df: DataFrame,
     keys: Sequence[str | Column],
     order: Sequence[str] = LOAD_ORDER,
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Keep, whole, the most recently loaded row per key (NULL is one key value).
 
     ``keys`` may be column names or expressions (for keys cleaned before deduplication);
     expressions are evaluated only for grouping, and the output has the input's columns.
+    ``also`` names further aggregates over all versions of a key, added as columns.
     """
+    also = also or {}
     cols = df.columns
     rest = [c for c in cols if c not in order]
     ordered = [F.col(c) for c in order] + [F.col(c) for c in rest]
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     key_names = [f"__k{i}" for i in range(len(key_cols))]
     winners = df.groupBy(*[k.alias(n) for k, n in zip(key_cols, key_names)]).agg(
-        F.max(F.struct(*ordered)).alias("__w")
+        F.max(F.struct(*ordered)).alias("__w"), *[a.alias(name) for name, a in also.items()]
     )
     # A key column comes from the grouping, so Spark knows that it is unique and leaves out
     # joins to this table that no result needs.
     grouped = {k: n for k, n in zip(keys, key_names) if isinstance(k, str)}
-    return winners.select(*[F.col(grouped.get(c, f"__w.{c}")).alias(c) for c in cols])
+    return winners.select(*[F.col(grouped.get(c, f"__w.{c}")).alias(c) for c in cols], *also)
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

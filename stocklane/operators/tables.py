@@ -45,6 +45,8 @@ class StoredTable:
     #: Up to where the source has been applied: a load time, and a number in the landing ledger.
     mark: str | None = None
     applied: int = 0
+    #: The stream that wrote all rows, if nothing else did.
+    stream: str | None = None
 
     @property
     def fields(self) -> T.StructType:
@@ -147,10 +149,11 @@ class Change:
             copies = {n.partition("=")[2]: 0 for n in names if n.startswith(f"{partition}=")}
         self.staged[name] = StoredTable(_nullable(df.schema).json(), partition, generation, copies, mark and mark.isoformat(), applied)
 
-    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], partition: str | None = None, gone: DataFrame | None = None, mark: dt.datetime | None = None, applied: int = 0) -> None:
+    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], partition: str | None = None, gone: DataFrame | None = None, mark: dt.datetime | None = None, applied: int = 0, held_on: set[str] | None = None) -> None:
         """Replace the rows whose keys are in ``batch``, and insert the rest.
 
-        ``gone``: further keys, whose rows go if the batch does not hold them. Keys match null-safely. A
+        ``gone``: further keys, whose rows go if the batch does not hold them. ``held_on``: the dates of all
+        partitions that may hold any of the keys; without it the stored keys are searched. Keys match null-safely. A
         batch with other columns than the table raises ``SchemaChanged`` before anything is written.
         ``batch`` and ``gone`` are read several times, so they should be stored or cached."""
         table = self.current.get(name)
@@ -166,12 +169,13 @@ class Change:
             self.replace(name, rows.join(left, matches_key(rows, left, keys), "left_anti").unionByName(batch), applied=max(applied, table.applied))
             self.staged[name] = replace(self.staged[name], mark=latest)
             return
-        held = self.store.rows(name, table).select(*{*keys, partition})
         written = {_date_text(r[0]) for r in batch.select(partition).distinct().collect()}
-        moved = {_date_text(r[0]) for r in held.join(left, matches_key(held, left, keys), "left_semi").select(partition).distinct().collect()}
+        moved = self._dates_holding(name, table, left, keys) if held_on is None else held_on & set(table.copies)
         # of the partitions that only lose rows, those that keep some
         shrunk = self.store.rows(name, table, sorted(moved - written)).select(*{*keys, partition})
-        kept = {_date_text(r[0]) for r in shrunk.join(left, matches_key(shrunk, left, keys), "left_anti").select(partition).distinct().collect()}
+        kept = set()
+        if moved - written:
+            kept = {_date_text(r[0]) for r in shrunk.join(left, matches_key(shrunk, left, keys), "left_anti").select(partition).distinct().collect()}
         copies = {d: 1 - table.copies[d] if d in table.copies else 0 for d in written | kept}
         if copies:
             scoped = self.store.rows(name, table, sorted(written | kept))
@@ -181,7 +185,16 @@ class Change:
             writer = merged.hint("rebalance", partition).withColumn("copy", copy).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("copy", partition).parquet(f"{self.store.root}/{name}/g{table.generation}")
         rest = {d: c for d, c in table.copies.items() if d not in moved | written}
-        self.staged[name] = replace(table, copies={**rest, **copies}, mark=latest, applied=max(applied, table.applied))
+        self.staged[name] = replace(table, copies={**rest, **copies}, mark=latest, applied=max(applied, table.applied), stream=None)
+
+    def _dates_holding(self, name: str, table: StoredTable, sought: DataFrame, keys: Sequence[str]) -> set[str]:
+        held = self.store.rows(name, table).select(*{*keys, table.partition})
+        found = held.join(sought, matches_key(held, sought, keys), "left_semi")
+        return {_date_text(r[0]) for r in found.select(table.partition).distinct().collect()}
+
+    def set_stream(self, name: str, stream: str) -> None:
+        """Note that all rows of a staged table come from one stream."""
+        self.staged[name] = replace(self.staged[name], stream=stream)
 
     def set_mark(self, name: str, mark: dt.datetime | None) -> None:
         """Note up to which load a staged table holds its source."""

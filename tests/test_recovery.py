@@ -265,3 +265,35 @@ def test_a_stream_keeps_the_latest_load_of_each_shipment(spark, tmp_path):
         assert query.exception() is None
     found = warehouse.Warehouse(spark, root).model_view("stg_shipments").collect()
     assert {(r["shipment_id"], r["delivery_delay_days"]) for r in found} == {("a", 1), ("b", None)}
+
+
+def test_a_stream_knows_where_its_rows_are_unless_others_write_too(spark, tmp_path):
+    """Shipment "a" moves to another day; then another job stores a newer "c" than the stream brings."""
+    folder, root = str(tmp_path / "raw"), str(tmp_path / "stored")
+    store = tables.TableStore(spark, root)
+
+    def load(*rows):
+        columns = ["product", "store", "house", "DHL", 1]
+        raw = [(key, *columns, day, "2026-03-05", None, time, "shipments", "unit") for key, day, time in rows]
+        spark.createDataFrame(raw, ENTITIES["shipments"].raw_schema).coalesce(1).write.mode("append").parquet(folder)
+        query = stream_upsert_staging(spark, raw_stream(spark, folder, "shipments"), "stg_shipments", root, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert query.exception() is None
+        found = store.read("staging/stg_shipments").collect()
+        return query.id, store.tables()["staging/stg_shipments"], sorted((r["shipment_id"], str(r["_day"]), r["ingested_at"]) for r in found)
+
+    load(("a", "2026-03-01", LOAD), ("b", "2026-03-02", LOAD), ("d", None, LOAD))
+    stream, table, rows = load(("a", "2026-03-02", LOAD + DAY), ("d", "2026-03-03", LOAD + DAY))
+    assert table.stream == stream and sorted(table.copies) == ["2026-03-02", "2026-03-03"]
+    assert rows == [("a", "2026-03-02", LOAD + DAY), ("b", "2026-03-02", LOAD), ("d", "2026-03-03", LOAD + DAY)]
+
+    change = store.change()
+    newer = store.read("staging/stg_shipments").where("shipment_id = 'b'").withColumn("shipment_id", F.lit("c"))
+    change.upsert("staging/stg_shipments", newer.withColumn("ingested_at", F.lit(LOAD + 5 * DAY).cast("timestamp_ntz")), ["shipment_id"], "_day")
+    change.publish()
+    _, table, rows = load(("c", "2026-03-09", LOAD + 2 * DAY), ("b", "2026-03-04", LOAD + 2 * DAY))
+    assert table.stream is None
+    assert rows == [
+        ("a", "2026-03-02", LOAD + DAY), ("b", "2026-03-04", LOAD + 2 * DAY),
+        ("c", "2026-03-02", LOAD + 5 * DAY), ("d", "2026-03-03", LOAD + DAY),
+    ]
