@@ -23,8 +23,7 @@ from stocklane.llm.words import word_hashes
 
 #: Labelled texts that the model is fitted on, at most about so many.
 TRAINING_ROWS = 20_000
-#: Words that the model weighs, at most; each must occur in so many training texts.
-MOST_WORDS = 2_000
+#: A word that the model weighs must occur in so many training texts.
 LEAST_TEXTS = 5
 #: How sure a word's association with toxic texts must be, in standard deviations.
 SURE = 6.0
@@ -90,8 +89,7 @@ def fit_grades(texts: list[np.ndarray], grades: np.ndarray, steps: int = 1500, p
     share = toxic.mean()
     surprise = (among - counts * share) / np.sqrt(counts * share * (1 - share))
     surprise[counts < LEAST_TEXTS] = 0
-    chosen = np.argsort(-np.abs(surprise), kind="stable")[:MOST_WORDS]
-    chosen = np.sort(chosen[np.abs(surprise[chosen]) >= SURE])
+    chosen = np.flatnonzero(np.abs(surprise) >= SURE)
     number = np.full(len(words), -1)
     number[chosen] = np.arange(len(chosen))
     used = number[columns] >= 0

@@ -7,6 +7,7 @@ import collections
 import itertools
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -109,6 +110,27 @@ def test_shards_are_even_gapless_and_stable(spark):
     assert {r["more"] for r in rows if r["more"] != r["shard"]} == {24}
 
 
+def test_a_changed_weight_moves_rows_only_into_or_out_of_its_subtree(spark):
+    """Where a row's old and new way down the tree part, one of them leads to shard 5."""
+
+    def weighed(node, weight):
+        children = tuple(weighed(c, weight) for c in node.children)
+        return replace(node, children=children, weight=weight if node.shard == 5 else node.weight)
+
+    def way(shard):  # region, rack, shard
+        return shard // 8, shard // 4, shard
+
+    tree = sharding.shard_tree(24)
+    found = [sharding.descend(t, F.col("id")).alias(name) for name, t in (("even", tree), ("more", weighed(tree, 3.0)), ("less", weighed(tree, 0.2)))]
+    rows = spark.range(24_000).select(*found).collect()
+    for gains, loses in (("more", "even"), ("even", "less")):
+        parted = [next((new, k) for k, (new, old) in enumerate(zip(way(r[gains]), way(r[loses]), strict=True)) if new != old) for r in rows if r[gains] != r[loses]]
+        assert {k for _, k in parted} == {0, 1, 2}
+        assert all(new == way(5)[k] for new, k in parted)
+    for name, share in (("even", 1 / 24), ("more", 3 / 26), ("less", 0.2 / 23.2)):
+        assert abs(sum(r[name] == 5 for r in rows) - 24_000 * share) < 5 * (24_000 * share) ** 0.5
+
+
 def test_vector_links_equal_brute_force(spark):
     draw, rows = np.random.default_rng(2), []
     for size in (1, 2, 3, 20, 60, 1, 5):
