@@ -113,6 +113,11 @@ class TableStore:
         found = self.spark.read.schema(table.fields).option("basePath", folder).parquet(*paths)
         return found.select(*table.fields.names)
 
+    def size(self, name: str, table: StoredTable) -> int:
+        """Bytes of the files of a table's generation."""
+        fs, folder = file_system(self.spark, f"{self.root}/{name}/g{table.generation}")
+        return fs.getContentSummary(folder).getLength()
+
     def change(self) -> Change:
         return Change(self)
 
@@ -133,13 +138,17 @@ class Change:
         """A table as this change leaves it."""
         return self.store.rows(name, self.table(name))
 
-    def replace(self, name: str, df: DataFrame, partition: str | None = None, mark: dt.datetime | None = None, applied: int = 0) -> None:
-        """Rewrite a table in full. ``df`` may read the rows that it replaces."""
+    def replace(
+        self, name: str, df: DataFrame, partition: str | None = None, mark: dt.datetime | None = None, applied: int = 0, gathered: bool = False
+    ) -> None:
+        """Rewrite a table in full. ``df`` may read the rows that it replaces.
+
+        ``gathered``: each task's rows already lie in few partitions, so they are written where they are."""
         self._once(name)
         generation = 1 - self.current[name].generation if name in self.current else 0
         folder = f"{self.store.root}/{name}/g{generation}"
         # rebalancing packs small partitions into few files and splits a heavy one across tasks
-        placed = df if partition is None else df.hint("rebalance", partition).withColumn("copy", F.lit(0))
+        placed = df if partition is None else (df if gathered else df.hint("rebalance", partition)).withColumn("copy", F.lit(0))
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
         (writer if partition is None else writer.partitionBy("copy", partition)).parquet(folder)
         copies = {}
@@ -149,11 +158,12 @@ class Change:
             copies = {n.partition("=")[2]: 0 for n in names if n.startswith(f"{partition}=")}
         self.staged[name] = StoredTable(_nullable(df.schema).json(), partition, generation, copies, mark and mark.isoformat(), applied)
 
-    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], partition: str | None = None, gone: DataFrame | None = None, mark: dt.datetime | None = None, applied: int = 0, held_on: set[str] | None = None) -> None:
+    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], partition: str | None = None, gone: DataFrame | None = None, mark: dt.datetime | None = None, applied: int = 0, held_on: set[str] | None = None, written: set[str] | None = None) -> None:
         """Replace the rows whose keys are in ``batch``, and insert the rest.
 
-        ``gone``: further keys, whose rows go if the batch does not hold them. ``held_on``: the dates of all
-        partitions that may hold any of the keys; without it the stored keys are searched. Keys match null-safely. A
+        ``gone``: all keys whose rows go, if the batch does not hold each of them. ``held_on``: the dates of all
+        partitions that may hold any of the keys; without it the stored keys are searched.
+        ``written``: the dates of the batch's own rows, if they are known. Keys match null-safely. A
         batch with other columns than the table raises ``SchemaChanged`` before anything is written.
         ``batch`` and ``gone`` are read several times, so they should be stored or cached."""
         table = self.current.get(name)
@@ -163,19 +173,21 @@ class Change:
         guard_schema(table.fields, batch.schema, name)
         self._once(name)
         latest = max(filter(None, (table.mark, mark and mark.isoformat())), default=None)
-        left = batch.select(*keys) if gone is None else batch.select(*keys).unionByName(gone.select(*keys)).distinct()
+        left = (batch if gone is None else gone).select(*keys)
         if partition is None:
             rows = self.store.rows(name, table)
             self.replace(name, rows.join(left, matches_key(rows, left, keys), "left_anti").unionByName(batch), applied=max(applied, table.applied))
             self.staged[name] = replace(self.staged[name], mark=latest)
             return
-        written = {_date_text(r[0]) for r in batch.select(partition).distinct().collect()}
-        moved = self._dates_holding(name, table, left, keys) if held_on is None else held_on & set(table.copies)
+        if written is None:
+            written = {_date_text(r[0]) for r in batch.select(partition).distinct().collect()}
+        searched = set(table.copies) if held_on is None else (held_on & set(table.copies)) - written
+        losses = self._losses(name, table, searched, left, keys)
+        moved = set(losses) if held_on is None else held_on & set(table.copies)
         # of the partitions that only lose rows, those that keep some
-        shrunk = self.store.rows(name, table, sorted(moved - written)).select(*{*keys, partition})
-        kept = set()
-        if moved - written:
-            kept = {_date_text(r[0]) for r in shrunk.join(left, matches_key(shrunk, left, keys), "left_anti").select(partition).distinct().collect()}
+        shrunk = moved - written
+        sizes = self._sizes(name, table, shrunk)
+        kept = {d for d in shrunk if losses.get(d, 0) < sizes.get(d, 0)}
         copies = {d: 1 - table.copies[d] if d in table.copies else 0 for d in written | kept}
         if copies:
             scoped = self.store.rows(name, table, sorted(written | kept))
@@ -187,10 +199,19 @@ class Change:
         rest = {d: c for d, c in table.copies.items() if d not in moved | written}
         self.staged[name] = replace(table, copies={**rest, **copies}, mark=latest, applied=max(applied, table.applied), stream=None)
 
-    def _dates_holding(self, name: str, table: StoredTable, sought: DataFrame, keys: Sequence[str]) -> set[str]:
-        held = self.store.rows(name, table).select(*{*keys, table.partition})
+    def _losses(self, name: str, table: StoredTable, dates: set[str], sought: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+        """How many rows of some partitions have one of the ``sought`` keys; those with none are left out."""
+        if not dates:
+            return {}
+        held = self.store.rows(name, table, sorted(dates)).select(*{*keys, table.partition})
         found = held.join(sought, matches_key(held, sought, keys), "left_semi")
-        return {_date_text(r[0]) for r in found.select(table.partition).distinct().collect()}
+        return {_date_text(r[0]): r[1] for r in found.groupBy(table.partition).count().collect()}
+
+    def _sizes(self, name: str, table: StoredTable, dates: set[str]) -> dict[str, int]:
+        if not dates:
+            return {}
+        rows = self.store.rows(name, table, sorted(dates))
+        return {_date_text(r[0]): r[1] for r in rows.groupBy(table.partition).count().collect()}
 
     def set_stream(self, name: str, stream: str) -> None:
         """Note that all rows of a staged table come from one stream."""
