@@ -297,3 +297,15 @@ def test_a_stream_knows_where_its_rows_are_unless_others_write_too(spark, tmp_pa
         ("a", "2026-03-02", LOAD + DAY), ("b", "2026-03-04", LOAD + 2 * DAY),
         ("c", "2026-03-02", LOAD + 5 * DAY), ("d", "2026-03-03", LOAD + DAY),
     ]
+
+
+def test_a_stream_keeps_its_state_in_as_many_parts_as_asked(spark, tmp_path):
+    usual, folder, state = spark.conf.get("spark.sql.shuffle.partitions"), str(tmp_path / "raw"), tmp_path / "checkpoint" / "state" / "0"
+    row = ("a", "product", "store", "house", "DHL", 1, "2026-03-01", "2026-03-05", None, LOAD, "shipments", "unit")
+    spark.createDataFrame([row], ENTITIES["shipments"].raw_schema).write.parquet(folder)
+    stream = raw_stream(spark, folder, "shipments")
+    query = stream_upsert_staging(spark, stream, "stg_shipments", str(tmp_path / "stored"), str(tmp_path / "checkpoint"), state_partitions=2)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert sorted(p.name for p in state.iterdir() if p.name.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "2"
