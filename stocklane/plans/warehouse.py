@@ -76,6 +76,9 @@ FACT_TABLES = {
 }
 FACT_SOURCES = {"fct_sales": "stg_store_sales", "fct_shipments": "stg_shipments", "fct_inventory": "stg_inventory"}
 
+#: Dimensions with files of at most so many bytes are sent to every task that builds facts.
+SENT_TO_ALL = 16 << 20
+
 DIMENSION_TABLES = ["dim_products", "dim_suppliers", "dim_warehouses", "dim_stores"]
 #: The staging tables that each dimension is built from.
 DIMENSION_SOURCES = ("stg_products", "stg_suppliers", "stg_warehouses", "stg_store_locations")
@@ -194,14 +197,19 @@ class Refresh:
             gone = self.once(transform(undone.unionByName(new, allowMissingColumns=True).select(*new.columns)).select(*spec.keys))
             remaining = transform(raw_scan(self.spark, self.raw.root, entity))
             batch = self.once(spec.placed(remaining.join(gone, matches_key(remaining, gone, spec.keys), "left_semi")))
+        elif table is None:
+            self.change.replace(spec.path, spec.placed(transform(new)), spec.partition, applied=number)
+            stored = self.change.read(spec.path)
+            self.change.set_mark(spec.path, high_water_mark(stored, "ingested_at"))
+            self.touched[name] = stored.select(*spec.keys)
+            return True
         else:
             batch = self.once(spec.placed(transform(new)))
         latest = high_water_mark(batch, "ingested_at")
-        if table is not None and latest is None and gone is None:
+        if latest is None and gone is None:
             return False
         self.change.upsert(spec.path, batch, spec.keys, spec.partition, gone, latest, number)
-        keys = batch.select(*spec.keys)
-        self.touched[name] = keys if gone is None else keys.unionByName(gone).distinct()
+        self.touched[name] = batch.select(*spec.keys) if gone is None else gone
         return True
 
     def dimensions(self) -> None:
@@ -216,23 +224,34 @@ class Refresh:
         for name, df in dims.items():
             self.change.replace(stored_path(name), df)
 
-    def _fact(self, name: str, staged: DataFrame) -> DataFrame:
-        products = self.model("dim_products")
-        if name == "fct_sales":
-            return marts.fct_sales(staged, products, self.model("dim_stores"))
-        build = marts.fct_shipments if name == "fct_shipments" else marts.fct_inventory
-        return build(staged, products, self.model("dim_warehouses"))
+    def _lookup(self, name: str) -> tuple[DataFrame, bool]:
+        """A dimension, and whether it is small enough to be sent to every task."""
+        path = stored_path(name)
+        small = self.change.store.size(path, self.change.table(path)) <= SENT_TO_ALL
+        return (F.broadcast(self.model(name)) if small else self.model(name)), small
+
+    def _fact(self, name: str, staged: DataFrame) -> tuple[DataFrame, bool]:
+        """A fact's rows, and whether they stay in the tasks that read ``staged``."""
+        products, small = self._lookup("dim_products")
+        places, few = self._lookup("dim_stores" if name == "fct_sales" else "dim_warehouses")
+        return getattr(marts, name)(staged, products, places), small and few
+
+    def whole_fact(self, name: str) -> None:
+        """Build a fact from all staged rows. These are stored by the same date as the fact, so they
+        need no shuffle unless a dimension is too large to be sent to all tasks."""
+        spec = FACT_TABLES[name]
+        rows, gathered = self._fact(name, self.model(FACT_SOURCES[name]))
+        self.change.replace(spec.path, spec.placed(rows), spec.partition, gathered=gathered)
 
     def fact(self, name: str) -> None:
         """Rebuild the fact's rows whose keys changed in staging, or all if it was never built."""
         spec, source = FACT_TABLES[name], FACT_SOURCES[name]
-        staged = self.model(source)
         if self.change.table(spec.path) is None:
-            self.change.replace(spec.path, spec.placed(self._fact(name, staged)), spec.partition)
+            self.whole_fact(name)
         elif source in self.touched:
-            keys = self.touched[source]
+            staged, keys = self.model(source), self.touched[source]
             changed = staged.join(keys, matches_key(staged, keys, spec.keys), "left_semi")
-            self.change.upsert(spec.path, self.once(spec.placed(self._fact(name, changed))), spec.keys, spec.partition, keys)
+            self.change.upsert(spec.path, self.once(spec.placed(self._fact(name, changed)[0])), spec.keys, spec.partition, keys)
 
 
 def refresh(
@@ -290,8 +309,8 @@ def full_refresh(spark: SparkSession, raw: RawLookup, root: str) -> None:
         run.change.replace(spec.path, spec.placed(models.model(name)), spec.partition, applied=number)
         run.change.set_mark(spec.path, high_water_mark(run.model(name), "ingested_at"))
     run.dimensions()
-    for name, spec in FACT_TABLES.items():
-        run.change.replace(spec.path, spec.placed(run._fact(name, run.model(FACT_SOURCES[name]))), spec.partition)
+    for name in FACT_TABLES:
+        run.whole_fact(name)
     run.change.publish()
 
 

@@ -309,3 +309,18 @@ def test_a_stream_keeps_its_state_in_as_many_parts_as_asked(spark, tmp_path):
     assert query.exception() is None
     assert sorted(p.name for p in state.iterdir() if p.name.isdigit()) == ["0", "1"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "2"
+
+
+def test_facts_are_built_where_staged_rows_lie_unless_dimensions_are_large(spark, tmp_path, monkeypatch):
+    raw = {e: spark.createDataFrame([], ENTITIES[e].raw_schema) for e in ENTITIES}
+    raw |= {"products": products(spark, "Tea"), "store_sales": sales(spark, "sales", LOAD, ("a", "P0", 1.0, 0), ("b", "P1", 2.0, 1))}
+    warehouse.refresh(spark, raw.__getitem__, str(tmp_path))
+    found, shuffled = [], []
+    for most in (warehouse.SENT_TO_ALL, 0):
+        monkeypatch.setattr(warehouse, "SENT_TO_ALL", most)
+        run = warehouse.Refresh(spark, raw.__getitem__, str(tmp_path))
+        rows, gathered = run._fact("fct_sales", run.model("stg_store_sales"))
+        found.append(rows_of(rows.select("transaction_id", "product_name", "sale_date")))
+        shuffled.append(not gathered)
+    assert found[0] == found[1] == [("a", "Tea", dt.date(2026, 3, 1)), ("b", None, dt.date(2026, 3, 2))]
+    assert shuffled == [False, True]
