@@ -18,6 +18,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,8 +197,10 @@ class Refresh:
         if undone is not None:
             # keys of old rows are rebuilt from all rows that remain, together with the new ones
             gone = self.once(transform(undone.unionByName(new, allowMissingColumns=True).select(*new.columns)).select(*spec.keys))
-            remaining = transform(raw_scan(self.spark, self.raw.root, entity))
-            batch = self.once(spec.placed(remaining.join(gone, matches_key(remaining, gone, spec.keys), "left_semi")))
+            remaining = raw_scan(self.spark, self.raw.root, entity)
+            sought = gone.select(*[F.col(k).alias(f"sought_{k}") for k in spec.keys])
+            same = [F.col(f"sought_{k}").eqNullSafe(raw) for k, raw in zip(spec.keys, staging.raw_key(name), strict=True)]
+            batch = self.once(spec.placed(transform(remaining.join(sought, reduce(and_, same), "left_semi"))))
         elif table is None:
             self.change.replace(spec.path, spec.placed(transform(new)), spec.partition, applied=number)
             stored = self.change.read(spec.path)
