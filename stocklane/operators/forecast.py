@@ -32,6 +32,8 @@ from stocklane.operators.staging import UNKNOWN
 
 #: Days that a demand forecast covers, and periods of that length that it looks back on.
 PERIOD_DAYS, PERIODS = 28, 3
+#: Pairs of a region and a product in each part of the data that the regression is fitted on.
+FITTED_TOGETHER = 200_000
 FEATURES = ("recent", "earlier", "expected")
 
 
@@ -117,6 +119,16 @@ def _known_pairs(fct_sales: DataFrame) -> DataFrame:
     return fct_sales.where((F.col("store_region") != UNKNOWN) & (F.col("product_id") != UNKNOWN))
 
 
+def _by_period(sales: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Sales before ``cutoff``, one row for each region, product and period; all that a forecast needs.
+
+    Periods count back from the cutoff, and those too old to look back on are one."""
+    age = F.floor((F.datediff(F.lit(cutoff), "sale_date") - 1) / PERIOD_DAYS)
+    period = F.least(age, F.lit(PERIODS + 2)).alias("period")
+    summed = sales.where(F.col("sale_date") < F.lit(cutoff)).groupBy("store_region", "product_id", period)
+    return summed.agg(F.sum("quantity_sold").alias("quantity_sold"), F.max("sale_date").alias("sale_date"))
+
+
 def _history(sales: DataFrame, cutoff: dt.date) -> DataFrame:
     """Per region and product sold before ``cutoff``: units of the latest period, the mean of those
     before it, and the units that the region's share of the product's sales would give."""
@@ -146,14 +158,18 @@ def demand_forecast(known_sales: DataFrame, cutoff: dt.date) -> DataFrame:
 
     ``known_sales``: the sales fact built from rows loaded by then. With too little history to fit
     the regression, the latest period is the forecast. Unknown regions and products are left out."""
-    sales, features = _known_pairs(known_sales), VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    sales = _by_period(_known_pairs(known_sales), cutoff).persist()
+    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     before, now = cutoff - dt.timedelta(days=PERIOD_DAYS), _history(sales, cutoff)
     past = _history(sales, before).join(_sold(sales, before), ["store_region", "product_id"], "left").fillna(0, ["actual_units"])
     past = features.transform(past.withColumn("actual_units", F.col("actual_units").cast("double"))).persist()
-    if past.count() <= 10 * len(FEATURES):
+    rows = past.count()
+    if rows <= 10 * len(FEATURES):
         return now.select("store_region", "product_id", F.col("recent").alias("forecast_units"))
     # the absolute error counts, so few pairs with very large sales must not rule the fit
-    fitted = LinearRegression(labelCol="actual_units", predictionCol="forecast_units", loss="huber", maxIter=100).fit(past)
+    regression = LinearRegression(labelCol="actual_units", predictionCol="forecast_units", loss="huber", maxIter=100)
+    # each part answers the driver in each of the fit's many steps
+    fitted = regression.fit(past.coalesce(1 + rows // FITTED_TOGETHER))
     past.unpersist()
     return fitted.transform(features.transform(now)).select("store_region", "product_id", "forecast_units")
 

@@ -176,3 +176,15 @@ def test_demand_forecast_beats_the_last_four_weeks(spark, data_dir, scale):
         F.avg(F.abs(F.col("forecast_units") - F.col("actual_units"))), F.avg(F.abs(F.col("recent") - F.col("actual_units"))), F.count("*")
     ).first()
     assert scores[0] < scores[1] and scores[2] == found.count() > 0
+
+
+def test_a_demand_forecast_reads_the_sales_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def row(n):
+        read.add(1)
+        return f"R{n % 4}", f"P{n % 50}", n % 7, dt.date(2026, 3, 3) - n % 140 * DAY
+
+    sales = spark.sparkContext.range(2000, numSlices=2).map(row).toDF("store_region string, product_id string, quantity_sold long, sale_date date")
+    assert forecast.demand_forecast(sales, dt.date(2026, 3, 4)).count() == len({(n % 4, n % 50) for n in range(2000)})
+    assert read.value == 2000
