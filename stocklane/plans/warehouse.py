@@ -137,6 +137,7 @@ class Refresh:
         #: Keys that changed in each staging table.
         self.touched: dict[str, DataFrame] = {}
         self._scratch: list[str] = []
+        self._rows: dict[tuple[str, bool], DataFrame] = {}
 
     def once(self, df: DataFrame) -> DataFrame:
         """``df`` computed once, into the checkpoint folder, until the run ends."""
@@ -151,7 +152,11 @@ class Refresh:
         self._scratch = []
 
     def rows_touched(self, name: str, before: bool = False) -> DataFrame | None:
-        """A model's rows that this run rewrites: as they are now, or as they were. None if untouched."""
+        """A model's rows that this run rewrites: as they are now, or as they were. None if untouched.
+
+        They are searched once; ask for them when the model's change is staged."""
+        if (name, before) in self._rows:
+            return self._rows[name, before]
         path = stored_path(name)
         df = self.change.store.rows(path, self.change.current.get(path) if before else self.change.table(path))
         if name in DIMENSION_TABLES:
@@ -160,7 +165,8 @@ class Refresh:
         if df is None or keys is None:
             return None
         spec = STAGING_TABLES.get(name) or FACT_TABLES[name]
-        return published(name, df.join(keys, matches_key(df, keys, spec.keys), "left_semi"))
+        found = self._rows[name, before] = self.once(published(name, df.join(keys, matches_key(df, keys, spec.keys), "left_semi")))
+        return found
 
     def model(self, name: str) -> DataFrame:
         df = self.change.read(stored_path(name))
