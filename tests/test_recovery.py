@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklane.entities import ENTITIES
-from stocklane.operators import tables
+from stocklane.operators import dedup, staging, tables
 from stocklane.operators.incremental import SchemaChanged
 from stocklane.plans import warehouse
 from stocklane.sources.files import arrow_uri, list_source_files
@@ -324,3 +324,46 @@ def test_facts_are_built_where_staged_rows_lie_unless_dimensions_are_large(spark
         shuffled.append(not gathered)
     assert found[0] == found[1] == [("a", "Tea", dt.date(2026, 3, 1)), ("b", None, dt.date(2026, 3, 2))]
     assert shuffled == [False, True]
+
+
+def test_merges_leave_other_rows_where_they_lie(spark, tmp_path, monkeypatch):
+    """Only the batch is dealt out anew, unless many keys are lost or many files are left."""
+    spec, store = warehouse.STAGING_TABLES["stg_store_sales"], tables.TableStore(spark, str(tmp_path))
+    rows = [spec.placed(staging.stage_store_sales(sales(spark, "s", LOAD, *r))) for r in ([("a", "P", 1.0, 0), ("b", "P", 2.0, 0)], [("a", "P", 3.0, 1)])]
+    change = store.change()
+    change.upsert(spec.path, rows[0], spec.keys, spec.partition)
+    change.publish()
+    tops, merged = [], tables.Change._merged
+
+    def noted(*args):
+        found = merged(*args)
+        tops.append(found._jdf.queryExecution().analyzed().nodeName())
+        return found
+
+    monkeypatch.setattr(tables.Change, "_merged", noted)
+    for name, most in (("MOST_FILES", 8), ("MOST_FILES", 0), ("KEYS_SENT_TO_ALL", 0)):
+        monkeypatch.setattr(tables, name, most)
+        change = store.change()
+        change.upsert(spec.path, rows[1], spec.keys, spec.partition)
+        assert rows_of(change.read(spec.path).select("transaction_id", "sale_amount")) == [("a", 3.0), ("b", 2.0)]
+    assert tops == ["Union", "RebalancePartitions", "RebalancePartitions"]
+
+
+def test_a_stream_searches_only_keys_that_it_has_seen_and_may_repeat_a_batch(spark, tmp_path, monkeypatch):
+    folder, root, checkpoint = str(tmp_path / "raw"), str(tmp_path / "stored"), tmp_path / "checkpoint"
+    sought, lost = [], tables.Change._lost
+    monkeypatch.setattr(tables.Change, "_lost", lambda self, name, table, dates, keys, by: sought.append(rows_of(keys)) or lost(self, name, table, dates, keys, by))
+
+    def run():
+        query = stream_upsert_staging(spark, raw_stream(spark, folder, "store_sales"), "stg_store_sales", root, str(checkpoint))
+        query.awaitTermination()
+        assert query.exception() is None
+        return rows_of(warehouse.Warehouse(spark, root).read("stg_store_sales").select("transaction_id", "sale_amount"))
+
+    for k, rows in enumerate(([("a", "P", 1.0, 0), ("b", "P", 2.0, 0)], [("a", "P", 3.0, 1), ("c", "P", 4.0, 0)])):
+        sales(spark, f"s{k}", LOAD + k * DAY, *rows).coalesce(1).write.mode("append").parquet(folder)
+        found = run()
+    assert found == [("a", 3.0), ("b", 2.0), ("c", 4.0)] and sought == [[("a",)]]
+    for name in ("1", ".1.crc"):  # as if the run had stopped after it stored the batch
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    assert run() == found and sought[1:] == [[("a",), ("c",)]]
