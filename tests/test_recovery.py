@@ -326,6 +326,26 @@ def test_facts_are_built_where_staged_rows_lie_unless_dimensions_are_large(spark
     assert shuffled == [False, True]
 
 
+def test_first_builds_compare_only_rows_of_restated_keys(spark, tmp_path, monkeypatch):
+    """The keys "a" and NULL come twice; all ways to store the rows give the latest of each key."""
+    loads = sales(spark, "s1", LOAD, ("a", "P0", 1.0, 0), ("b", "P1", 2.0, 0), (None, "P1", 3.0, 1)).unionByName(
+        sales(spark, "s2", LOAD + DAY, ("a", "P0", 5.0, 1), ("c", "P1", 6.0, 1), (None, "P2", 7.0, 0))
+    )
+    compared, pick = [], dedup.latest_per_key
+    monkeypatch.setitem(
+        staging.STAGING, "stg_store_sales",
+        ("store_sales", lambda raw, how=pick: compared.append(raw.count() if how is pick else 0) or staging.stage_store_sales(raw, how), ("transaction_id",)),
+    )
+    for k, (hashes, rows) in enumerate([(9, 1), (9, 5000), (0, 1)]):
+        monkeypatch.setattr(warehouse, "HASHES_SENT_TO_ALL", hashes)
+        monkeypatch.setattr(warehouse, "ROWS_IN_FILE", rows)
+        compared.clear()
+        warehouse.refresh(spark, lambda e: loads, str(tmp_path / str(k)), ["stg_store_sales"], [])
+        found = warehouse.Warehouse(spark, str(tmp_path / str(k))).read("stg_store_sales")
+        assert rows_of(found.select("transaction_id", "sale_amount")) == [("a", 5.0), ("b", 2.0), ("c", 6.0), (None, 7.0)]
+        assert sum(compared) == (4 if hashes else 6)
+
+
 def test_merges_leave_other_rows_where_they_lie(spark, tmp_path, monkeypatch):
     """Only the batch is dealt out anew, unless many keys are lost or many files are left."""
     spec, store = warehouse.STAGING_TABLES["stg_store_sales"], tables.TableStore(spark, str(tmp_path))
