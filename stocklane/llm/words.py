@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that one slice holds, unless a single text is longer.
-SLICE_BYTES = 8 << 20
+#: Bytes of text that one slice holds, unless a single text is longer. Its words take some 35 times as much memory.
+SLICE_BYTES = 2 << 20
 
 _FOLD = np.zeros(256, dtype=np.uint8)
 _FOLD[0x30:0x3A] = np.arange(0x30, 0x3A)

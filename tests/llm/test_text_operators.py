@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,6 +16,7 @@ from stocklane.llm.decontamination import benchmark_overlap, remove_contaminated
 from stocklane.llm.licenses import scan_licenses
 from stocklane.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from stocklane.llm.toxicity import fit_severity, grade_severity, remove_toxic
+from stocklane.llm.words import text_slices, word_hashes
 
 
 def words(text):
@@ -180,3 +183,14 @@ def test_a_licence_at_the_root_passes_to_all_folders(spark):
     rows = [(1, "LICENSE", "Released under the MIT License"), (2, "main.py", ""), (3, "src/a.py", ""), (4, "/abs/b.py", ""), (5, None, "")]
     found = {r["file_id"]: r["license"] for r in scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
     assert found == {1: "MIT", 2: "MIT", 3: "MIT", 4: "MIT", 5: None}
+
+
+def test_tasks_hold_the_words_of_few_texts_at_once():
+    """Made-up texts of 16 MB in one batch."""
+    batch = pa.array(["some words of a text " * 50] * 16_000)
+    tracemalloc.start()
+    for first, last in text_slices(batch):
+        word_hashes(batch.slice(first, last - first))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
