@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocklane.operators.dedup import key_hash
 from stocklane.operators.incremental import guard_schema, matches_key
 from stocklane.session import drop_scratch, file_system, own_path
 
@@ -188,7 +189,7 @@ class Change:
         if written is None:
             written = {_date_text(r[0]) for r in batch.select(partition).distinct().collect()}
         searched = set(table.copies) if held_on is None else held_on & set(table.copies)
-        lost = self._lost(name, table, searched, left, keys).persist()
+        lost = self._lost(name, table, searched, left, keys)
         losses = {_date_text(r[0]): r[1] for r in lost.groupBy(partition).count().collect()}
         # of the partitions that only lose rows, those that keep some
         shrunk = set(losses) - written
@@ -206,13 +207,28 @@ class Change:
         self.staged[name] = replace(table, copies={**rest, **copies}, mark=latest, applied=max(applied, table.applied), stream=None)
 
     def _lost(self, name: str, table: StoredTable, dates: set[str], sought: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Key and date of the rows in some partitions that have one of the ``sought`` keys."""
+        """Key and date of the rows in some partitions that have one of the ``sought`` keys, cached.
+
+        Of many keys, most are new. Hashes, which are small to shuffle, tell which may be stored; only those
+        keys are compared whole."""
         columns = list(dict.fromkeys([*keys, table.partition]))
         if not dates:
             return self.spark.createDataFrame([], T.StructType([table.fields[c] for c in columns]))
         held = self.store.rows(name, table, sorted(dates)).select(*columns)
-        sought = F.broadcast(sought) if sought.count() <= KEYS_SENT_TO_ALL else sought
-        return held.join(sought, matches_key(held, sought, keys), "left_semi")
+        common = None
+        if sought.count() <= KEYS_SENT_TO_ALL:
+            sought = F.broadcast(sought)
+        else:
+            hashed = sought.withColumn("key_hash", key_hash(keys))
+            stored = held.select(key_hash(keys).alias("key_hash"))
+            common = stored.join(hashed.select("key_hash"), "key_hash", "left_semi").distinct().persist()
+            if common.count() <= KEYS_SENT_TO_ALL:
+                sought = F.broadcast(hashed.join(F.broadcast(common), "key_hash", "left_semi").select(*keys))
+        lost = held.join(sought, matches_key(held, sought, keys), "left_semi").persist()
+        if common is not None:
+            lost.count()  # fills the cache, which needs the hashes
+            common.unpersist()
+        return lost
 
     def _merged(self, name: str, table: StoredTable, dates: list[str], lost: DataFrame, number: int, batch: DataFrame, keys: Sequence[str], gathered: bool) -> DataFrame:
         """The rows of some partitions without the ``number`` lost ones, and the batch.

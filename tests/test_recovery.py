@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklane.entities import ENTITIES
-from stocklane.operators import dedup, staging, tables
+from stocklane.operators import dedup, incremental, staging, tables
 from stocklane.operators.incremental import SchemaChanged
 from stocklane.plans import warehouse
 from stocklane.sources.files import arrow_uri, list_source_files
@@ -98,6 +98,26 @@ def test_stored_tables_change_together_or_not_at_all(spark, tmp_path, monkeypatc
     assert tables.TableStore(spark, root).number() == number
 
 
+def test_of_many_merged_keys_only_those_that_may_be_stored_are_compared_whole(spark, tmp_path, monkeypatch):
+    schema, day, compared = "k string, n long, day date", dt.date(2026, 3, 1), []
+    store = tables.TableStore(spark, str(tmp_path))
+    change = store.change()
+    change.replace("t", spark.createDataFrame([("a", 0, day), ("b", 0, day), (None, 0, day)], schema), "day")
+    change.publish()
+
+    def matches_key(left, right, keys):
+        compared.append(right.count())
+        return incremental.matches_key(left, right, keys)
+
+    monkeypatch.setattr(tables, "KEYS_SENT_TO_ALL", 5)
+    monkeypatch.setattr(tables, "matches_key", matches_key)
+    change = store.change()
+    change.upsert("t", spark.createDataFrame([(k, 1, day) for k in ["a", None, *map(str, range(50))]], schema), ["k"], "day")
+    change.publish()
+    assert max(compared) == 2
+    assert rows_of(store.read("t").groupBy("n").count()) == [(0, 1), (1, 52)]
+
+
 def test_upserts_move_rows_between_days_and_refuse_other_columns(spark, tmp_path):
     store = tables.TableStore(spark, str(tmp_path))
     schema = "k long, v string, day date"
