@@ -29,7 +29,7 @@ from stocklane.operators.dedup import key_hash, repeated_keys
 from stocklane.operators.incremental import high_water_filter, high_water_mark, matches_key
 from stocklane.operators.tables import Change, TableStore
 from stocklane.plans.models import StarSchema
-from stocklane.session import drop_scratch, scratch_path
+from stocklane.session import CODEC, drop_scratch, scratch_path
 from stocklane.sources.landing import raw_scan, rows_of
 from stocklane.sources.ledger import Ledger
 from stocklane.sources.raw import RawTables
@@ -149,7 +149,7 @@ class Refresh:
         """``df`` computed once, into the checkpoint folder, until the run ends."""
         path = scratch_path(self.spark, "refresh")
         self._scratch.append(path)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=CODEC)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def end(self) -> None:

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,22 @@ def test_stored_tables_change_together_or_not_at_all(spark, tmp_path, monkeypatc
     assert tables.TableStore(spark, root).number() == number
 
 
+def test_stored_tables_are_packed(spark, tmp_path):
+    day = F.date_add(F.lit(dt.date(2026, 3, 1)), (F.col("id") % 5).cast("int"))
+    rows, store = spark.range(100).withColumn("day", day), tables.TableStore(spark, str(tmp_path))
+    for merge in (False, True):
+        change = store.change()
+        if merge:
+            change.upsert("t", rows.where("id < 50"), ["id"], "day")
+        else:
+            change.replace("t", rows, "day")
+        change.publish()
+        files = store.read("t").inputFiles()
+        codecs = {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(0).compression for f in files}
+        assert codecs == {"ZSTD"}
+    assert sorted(r["id"] for r in store.read("t").collect()) == list(range(100))
+
+
 def test_of_many_merged_keys_only_those_that_may_be_stored_are_compared_whole(spark, tmp_path, monkeypatch):
     schema, day, compared = "k string, n long, day date", dt.date(2026, 3, 1), []
     store = tables.TableStore(spark, str(tmp_path))
