@@ -106,7 +106,8 @@ def ingest_file_entity(
         else:
             rows = filesrc.read_json_records(docs.where(F.col("path").isin(*[r["path"] for r in passing])), spec.source_schema)
         units = [pending[r["path"]] for r in passing]
-        counts = write_landing(stamped(rows, load_time, entity), landing_root, entity, units, load_time)
+        # one task reads a whole file
+        counts = write_landing(stamped(rows, load_time, entity), landing_root, entity, units, load_time, gathered=True)
         report += [UnitStatus(entity, u.name, "landed", [], counts[u.name]) for u in units]
     if spec.source_format != "csv":
         docs.unpersist()

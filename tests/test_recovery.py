@@ -424,3 +424,16 @@ def test_a_stream_searches_only_keys_that_it_has_seen_and_may_repeat_a_batch(spa
     for name in ("1", ".1.crc"):  # as if the run had stopped after it stored the batch
         (checkpoint / "commits" / name).unlink(missing_ok=True)
     assert run() == found and sought[1:] == [[("a",), ("c",)]]
+
+
+def test_files_land_without_moving_rows_between_tasks(spark, tmp_path, monkeypatch):
+    """The file is made up for the test."""
+    folder, hints = tmp_path / "files" / "warehouses", []
+    folder.mkdir(parents=True)
+    (folder / "w.csv").write_text("warehouse_id,city,state\nW1,Lagos,LA\nW2,Abuja,FC\n")
+    hint = type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, *args: hints.append(args) or hint(df, *args))
+    report = ingest_file_entity(spark, str(tmp_path / "files"), str(tmp_path / "landing"), "warehouses", LOAD)
+    assert [(s.status, s.rows_landed) for s in report] == [("landed", 2)]
+    assert not hints
+    assert raw_scan(spark, str(tmp_path / "landing"), "warehouses").count() == 2
