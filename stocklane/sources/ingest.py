@@ -15,6 +15,7 @@ even if the landing zone changes afterwards.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -82,35 +83,47 @@ def ingest_file_entity(
     if not pending:
         return report
 
-    if spec.source_format == "csv":
-        gated = filesrc.csv_headers(spark.createDataFrame([(p,) for p in pending], "path string"))
-    else:
-        # parsed once, for the gate and for the rows
-        docs = filesrc.json_documents(spark, list(pending)).persist()
-        gated = docs.select("path", filesrc.json_keys(F.col("records")).alias("columns"))
-    decided = gated.select(
-        "path", "columns", missing_columns(F.lit(entity), F.col("columns")).alias("missing")
-    ).collect()
-
-    # a damaged document has no column list at all
-    passing = [r for r in decided if r["missing"] is not None and not r["missing"]]
-    for r in decided:
-        if r["missing"] is None:
-            report.append(UnitStatus(entity, pending[r["path"]].name, "rejected", [], error="the file cannot be parsed"))
-        elif r["missing"]:
-            report.append(UnitStatus(entity, pending[r["path"]].name, "rejected", list(r["missing"])))
-    if passing:
+    def turned_away(paths: list[str]) -> dict[str, list[str]]:
+        """Rejects the files that lack columns; returns the columns of the others."""
         if spec.source_format == "csv":
-            heads = spark.createDataFrame([(r["path"], list(r["columns"])) for r in passing], "path string, columns array<string>")
-            rows = filesrc.read_csv_files(spark, heads, spec.source_schema)
+            gated = filesrc.csv_headers(spark.createDataFrame([(p,) for p in paths], "path string"))
         else:
-            rows = filesrc.read_json_records(docs.where(F.col("path").isin(*[r["path"] for r in passing])), spec.source_schema)
-        units = [pending[r["path"]] for r in passing]
-        # one task reads a whole file
-        counts = write_landing(stamped(rows, load_time, entity), landing_root, entity, units, load_time, gathered=True)
-        report += [UnitStatus(entity, u.name, "landed", [], counts[u.name]) for u in units]
-    if spec.source_format != "csv":
-        docs.unpersist()
+            gated = filesrc.json_documents(spark, paths).select("path", filesrc.json_keys(F.col("records")).alias("columns"))
+        passing = {}
+        for r in gated.select("path", "columns", missing_columns(F.lit(entity), F.col("columns")).alias("missing")).collect():
+            # a damaged document has no column list at all
+            if r["missing"] is None:
+                report.append(UnitStatus(entity, pending[r["path"]].name, "rejected", [], error="the file cannot be parsed"))
+            elif r["missing"]:
+                report.append(UnitStatus(entity, pending[r["path"]].name, "rejected", list(r["missing"])))
+            else:
+                passing[r["path"]] = list(r["columns"])
+        return passing
+
+    # one task reads a whole file, so rows are written where they are read
+    if spec.source_format == "csv":
+        passing = turned_away(list(pending))
+        if passing:
+            rows = filesrc.read_csv_files(spark, spark.createDataFrame(list(passing.items()), "path string, columns array<string>"), spec.source_schema)
+            units = [pending[p] for p in passing]
+            counts = write_landing(stamped(rows, load_time, entity), landing_root, entity, units, load_time, gathered=True)
+            report += [UnitStatus(entity, u.name, "landed", [], counts[u.name]) for u in units]
+        return report
+
+    # Parsing documents is most of the work, and nearly all pass. So they are parsed once, with the gate on the way;
+    # only those that left no row are read again, to tell why. Files of one name in several folders go first.
+    names = Counter(u.name for u in pending.values())
+    twins = [p for p, u in pending.items() if names[u.name] > 1]
+    passing = turned_away(twins) if twins else {}
+    units = {p: u for p, u in pending.items() if names[u.name] == 1 or p in passing}
+    if units:
+        whole = F.size(missing_columns(F.lit(entity), filesrc.json_keys(F.col("records")))) == 0
+        rows = filesrc.read_json_records(filesrc.json_documents(spark, list(units)), spec.source_schema, whole)
+        counts = write_landing(stamped(rows, load_time, entity), landing_root, entity, list(units.values()), load_time, gathered=True, filled=True)
+        report += [UnitStatus(entity, u.name, "landed", [], counts[u.name]) for u in units.values() if u.name in counts]
+        empty = [p for p, u in units.items() if u.name not in counts]
+        if empty:
+            turned_away(empty)
     return report
 
 

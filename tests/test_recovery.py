@@ -12,6 +12,7 @@ from stocklane.entities import ENTITIES
 from stocklane.operators import dedup, incremental, staging, tables
 from stocklane.operators.incremental import SchemaChanged
 from stocklane.plans import warehouse
+from stocklane.sources import files
 from stocklane.sources.files import arrow_uri, list_source_files
 from stocklane.sources.ingest import ingest_file_entity
 from stocklane.sources.landing import after_landed, raw_scan, read_landing, write_landing
@@ -437,3 +438,19 @@ def test_files_land_without_moving_rows_between_tasks(spark, tmp_path, monkeypat
     assert [(s.status, s.rows_landed) for s in report] == [("landed", 2)]
     assert not hints
     assert raw_scan(spark, str(tmp_path / "landing"), "warehouses").count() == 2
+
+
+def test_only_rejected_documents_are_parsed_again(spark, tmp_path, monkeypatch):
+    """The documents are made up for the test; two share a name, and one of these is damaged."""
+    whole = json.dumps([dict.fromkeys(ENTITIES["shipments"].column_names, "1")] * 2)
+    for place, text in {"a.json": whole, "b.json": whole, "short.json": '[{"shipment_id": "1"}]', "x/c.json": whole, "y/c.json": "[{"}.items():
+        path = tmp_path / "shipments" / place
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    parsed, parse = [], files.json_documents
+    monkeypatch.setattr(files, "json_documents", lambda spark, paths: parsed.append(sorted(os.path.basename(p) for p in paths)) or parse(spark, paths))
+    report = ingest_file_entity(spark, str(tmp_path), str(tmp_path / "landing"), "shipments", LOAD)
+    found = sorted((s.unit, s.status, s.rows_landed, bool(s.missing)) for s in report)
+    assert found == [("a", "landed", 2, False), ("b", "landed", 2, False), ("c", "landed", 2, False), ("c", "rejected", 0, False), ("short", "rejected", 0, True)]
+    assert parsed == [["c.json", "c.json"], ["a.json", "b.json", "c.json", "short.json"], ["short.json"]]
+    assert raw_scan(spark, str(tmp_path / "landing"), "shipments").count() == 6
