@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from stocklane.operators.dedup import key_hash
 from stocklane.operators.incremental import guard_schema, matches_key
-from stocklane.session import CODEC, drop_scratch, file_system, own_path
+from stocklane.session import CODEC, drop_scratch, file_system, own_path, write_by
 
 RELEASES = "_releases"
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -155,8 +155,10 @@ class Change:
         folder = f"{self.store.root}/{name}/g{generation}"
         # rebalancing packs small partitions into few files and splits a heavy one across tasks
         placed = df if partition is None else (df if gathered else df.hint("rebalance", partition)).withColumn("copy", F.lit(0))
-        writer = placed.write.mode("overwrite").options(partitionOverwriteMode="static", compression=CODEC)
-        (writer if partition is None else writer.partitionBy("copy", partition)).parquet(folder)
+        if partition is None:
+            placed.write.mode("overwrite").parquet(folder, compression=CODEC)
+        else:
+            write_by(placed, ["copy", partition], folder, "overwrite", partitionOverwriteMode="static")
         copies = {}
         if partition is not None:
             fs, found = file_system(self.spark, f"{folder}/copy=0")
@@ -200,8 +202,8 @@ class Change:
             merged = self._merged(name, table, sorted(written | kept), lost.select(*keys), sum(losses.values()), batch, keys, gathered)
             ones = [d for d, copy in copies.items() if copy]
             copy = F.coalesce(F.col(partition).cast("string"), F.lit(NO_DATE)).isin(*ones).cast("int") if ones else F.lit(0)
-            writer = merged.withColumn("copy", copy).write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression=CODEC)
-            writer.partitionBy("copy", partition).parquet(f"{self.store.root}/{name}/g{table.generation}")
+            folder = f"{self.store.root}/{name}/g{table.generation}"
+            write_by(merged.withColumn("copy", copy), ["copy", partition], folder, "overwrite", partitionOverwriteMode="dynamic")
         lost.unpersist()
         rest = {d: c for d, c in table.copies.items() if d not in losses and d not in written}
         self.staged[name] = replace(table, copies={**rest, **copies}, mark=latest, applied=max(applied, table.applied), stream=None)

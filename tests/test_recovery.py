@@ -12,6 +12,7 @@ from stocklane.entities import ENTITIES
 from stocklane.operators import dedup, incremental, staging, tables
 from stocklane.operators.incremental import SchemaChanged
 from stocklane.plans import warehouse
+from stocklane.session import FOLDERS_AT_ONCE, write_by
 from stocklane.sources import files
 from stocklane.sources.files import arrow_uri, list_source_files
 from stocklane.sources.ingest import ingest_file_entity
@@ -440,6 +441,22 @@ def test_files_land_without_moving_rows_between_tasks(spark, tmp_path, monkeypat
     assert raw_scan(spark, str(tmp_path / "landing"), "warehouses").count() == 2
 
 
+def test_tasks_write_several_folders_without_sorting_their_rows(spark, tmp_path, monkeypatch):
+    setting, used = "spark.sql.maxConcurrentOutputFileWriters", []
+    usual, writer = spark.conf.get(setting), type(spark.range(1).write)
+    parquet = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda *args, **kwargs: used.append(spark.conf.get(setting)) or parquet(*args, **kwargs))
+    days = FOLDERS_AT_ONCE + 6  # more than a task writes at once
+    rows = spark.range(0, 10 * days, 1, 1).select("id", (F.col("id") % days).alias("day"))
+    write_by(rows, ["day"], str(tmp_path / "direct"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "direct"))) == rows_of(rows)
+    change = tables.TableStore(spark, str(tmp_path / "stored")).change()
+    change.replace("t", rows, "day")
+    assert used == [str(FOLDERS_AT_ONCE)] * 2
+    assert rows_of(change.read("t")) == rows_of(rows)
+    assert spark.conf.get(setting) == usual
+
+
 def test_only_rejected_documents_are_parsed_again(spark, tmp_path, monkeypatch):
     """The documents are made up for the test; two share a name, and one of these is damaged."""
     whole = json.dumps([dict.fromkeys(ENTITIES["shipments"].column_names, "1")] * 2)
